@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 
 def _whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    # text() sets its own wholetext default, so the options go as arguments.
     return (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(folder)
+        spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
     )
 
