@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import star
+from starmart.plans import pipeline, star
+from starmart.sources import events as event_source
+from starmart.sources import songs as song_source
+from starmart.sources.tables import Warehouse
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,3 +41,64 @@ def dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.dim_time(read_table(spark, data_dir, "app_events"))
+
+
+# --- loads ----------------------------------------------------------------------
+
+def _raw_inputs(spark: SparkSession, data_dir: str):
+    return (
+        read_table(spark, data_dir, "event_files"),
+        read_table(spark, data_dir, "log_jsonpaths"),
+        read_table(spark, data_dir, "song_files"),
+    )
+
+
+def load_staging_events(spark: SparkSession, data_dir: str, max_bad: int | None = None) -> DataFrame:
+    """Staging rows of every good log line (bad lines skipped unless
+    ``max_bad`` is set, in which case more bad lines fail the load)."""
+    lines, paths, _ = _raw_inputs(spark, data_dir)
+    return event_source.load_staging_events(lines, paths, max_bad=max_bad)
+
+
+def load_staging_songs(spark: SparkSession, data_dir: str, max_bad: int | None = None) -> DataFrame:
+    """Staging rows of every good song record."""
+    return song_source.load_staging_songs(read_table(spark, data_dir, "song_files"), max_bad=max_bad)
+
+
+def quarantine_bad_event_lines(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Rejected log lines with their reason, also stored as a side table."""
+    lines, paths, _ = _raw_inputs(spark, data_dir)
+    bad = event_source.quarantine_event_lines(lines, paths)
+    wh = warehouse or Warehouse(spark)
+    wh.append_rows(pipeline.EVENT_REJECTS, bad)
+    return wh.table(pipeline.EVENT_REJECTS)
+
+
+def quarantine_bad_song_files(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Rejected song files with their reason, also stored as a side table."""
+    bad = song_source.quarantine_song_files(read_table(spark, data_dir, "song_files"))
+    wh = warehouse or Warehouse(spark)
+    wh.append_rows("song_file_rejects", bad)
+    return wh.table("song_file_rejects")
+
+
+def load_staging(spark: SparkSession, data_dir: str, max_bad: int | None = None,
+                 warehouse: Warehouse | None = None) -> DataFrame:
+    """Appends all raw log lines, then all song files, to the staging tables."""
+    lines, paths, files = _raw_inputs(spark, data_dir)
+    return pipeline.load_staging(warehouse or Warehouse(spark), lines, paths, files, max_bad=max_bad)
+
+
+def build_star(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Appends the five star tables built from the event log and catalog
+    records (standing for the staging tables) and reports their counts."""
+    wh = warehouse or Warehouse(spark)
+    pipeline.build_star(wh, read_table(spark, data_dir, "app_events"), read_table(spark, data_dir, "song_records"))
+    return pipeline.star_counts(wh)
+
+
+def full_refresh(spark: SparkSession, data_dir: str, max_bad: int | None = None,
+                 warehouse: Warehouse | None = None) -> DataFrame:
+    """The whole batch job from raw files to the stored star."""
+    lines, paths, files = _raw_inputs(spark, data_dir)
+    return pipeline.full_refresh(warehouse or Warehouse(spark), lines, paths, files, max_bad=max_bad)
