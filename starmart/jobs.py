@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import pipeline, star
+from starmart.plans import pipeline, reports, star
 from starmart.sources import events as event_source
 from starmart.sources import songs as song_source
 from starmart.sources.tables import Warehouse
@@ -102,3 +102,98 @@ def full_refresh(spark: SparkSession, data_dir: str, max_bad: int | None = None,
     """The whole batch job from raw files to the stored star."""
     lines, paths, files = _raw_inputs(spark, data_dir)
     return pipeline.full_refresh(warehouse or Warehouse(spark), lines, paths, files, max_bad=max_bad)
+
+
+# --- reports ----------------------------------------------------------------------
+
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "app_events")
+
+
+def _songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "song_records")
+
+
+def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows without ids: reports that only count need no numbering."""
+    return star.fact_rows(_events(spark, data_dir), _songs(spark, data_dir))
+
+
+def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_songs(_facts(spark, data_dir), _songs(spark, data_dir))
+
+
+def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_artists(_facts(spark, data_dir))
+
+
+def daily_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_top_songs(_facts(spark, data_dir))
+
+
+def plays_by_hour_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.plays_by_hour_level(_facts(spark, data_dir))
+
+
+def plays_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.plays_by_weekday(_facts(spark, data_dir))
+
+
+def plays_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.plays_by_location(_facts(spark, data_dir))
+
+
+def user_play_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.user_play_stats(_facts(spark, data_dir))
+
+
+def songs_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.songs_by_year(_facts(spark, data_dir), star.dim_songs(_songs(spark, data_dir)))
+
+
+def artist_catalog_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.artist_catalog_stats(star.dim_songs(_songs(spark, data_dir)))
+
+
+def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_active_users(_events(spark, data_dir))
+
+
+def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_active_users(_events(spark, data_dir))
+
+
+def page_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.page_activity(_events(spark, data_dir))
+
+
+def active_listeners_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.active_listeners_per_minute(_events(spark, data_dir))
+
+
+def listening_seconds_per_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.listening_seconds_per_user_day(_events(spark, data_dir))
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.session_summary(_events(spark, data_dir))
+
+
+def user_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.user_top_artists(_events(spark, data_dir))
+
+
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.weekly_retention(_events(spark, data_dir))
+
+
+def churned_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.churned_users(_events(spark, data_dir))
+
+
+def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.churn_features(_events(spark, data_dir))
+
+
+def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.unmatched_plays(_events(spark, data_dir), _songs(spark, data_dir))
