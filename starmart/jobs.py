@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import pipeline, reports, star
+from starmart.plans import approx, history, pipeline, quality, reports, star
 from starmart.sources import events as event_source
 from starmart.sources import songs as song_source
 from starmart.sources.tables import Warehouse
@@ -197,3 +197,83 @@ def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unmatched_plays(_events(spark, data_dir), _songs(spark, data_dir))
+
+
+# --- data quality -------------------------------------------------------------------
+
+def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.primary_key_audit(_events(spark, data_dir), _songs(spark, data_dir))
+
+
+def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_fact_keys(_events(spark, data_dir), _songs(spark, data_dir))
+
+
+def catalog_title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.catalog_title_collisions(_songs(spark, data_dir))
+
+
+def artist_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.artist_attribute_conflicts(_songs(spark, data_dir))
+
+
+def song_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.song_id_conflicts(_songs(spark, data_dir))
+
+
+def event_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.event_null_profile(_events(spark, data_dir))
+
+
+def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_event_report(_events(spark, data_dir))
+
+
+def late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_log_lines(read_table(spark, data_dir, "event_files"))
+
+
+# --- user history ---------------------------------------------------------------------
+
+def users_current(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The deduplicated user dimension, upserted into the stored table when a
+    warehouse is given."""
+    if warehouse is not None:
+        return history.upsert_users_current(warehouse, _events(spark, data_dir))
+    return history.users_current(_events(spark, data_dir))
+
+
+def users_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.users_level_history(_events(spark, data_dir))
+
+
+def level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.level_changes(_events(spark, data_dir))
+
+
+def song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.song_transitions(_events(spark, data_dir))
+
+
+# --- approximate answers ------------------------------------------------------------------
+
+def approx_listeners_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_listeners_per_song(_events(spark, data_dir))
+
+
+def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_users(_events(spark, data_dir))
+
+
+def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_session_length_quantiles(_events(spark, data_dir))
+
+
+def heavy_hitter_songs(spark: SparkSession, data_dir: str, phi: float = 0.001) -> DataFrame:
+    return approx.heavy_hitter_songs(_events(spark, data_dir), phi)
+
+
+def sample_plays(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A repeatable uniform sample of song-play facts, whole rows with ids."""
+    fact = fact_songplays(spark, data_dir)
+    return approx.sample_rows(fact, fraction, seed, star.FACT_COLUMNS)
