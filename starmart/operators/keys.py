@@ -2,12 +2,13 @@
 
 A global ``row_number()`` window puts every row in one task, and
 ``monotonically_increasing_id()`` leaves gaps that depend on partitioning.
-Here the rows are sorted with Spark's distributed sort (range partitions),
-each partition numbers its own rows, the per-partition counts (one small row
-per partition) give running offsets, and the offsets are broadcast back.
-The sorted rows are checkpointed first so both passes see the same
-partitions, even after a lost executor.  The result equals
-``row_number() OVER (ORDER BY order_cols NULLS FIRST) - 1``.
+Here the rows are sorted with Spark's distributed sort (range partitions)
+and written once to the shared checkpoint folder: each written file holds
+one sorted range, and Parquet's row index gives each row's position in its
+file.  The per-file counts (one small row per file) give running offsets
+that are broadcast back.  The result equals
+``row_number() OVER (ORDER BY order_cols NULLS FIRST) - 1`` and reads
+stored files, so a lost executor does not reshuffle the numbering.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import checkpoint_dir
+from starmart.operators.materialize import scratch_path
 
 
 def assign_row_ids(
@@ -25,29 +26,30 @@ def assign_row_ids(
     start: int | Column = 0,
     step: int = 1,
 ) -> DataFrame:
-    """Adds ``id_col`` = start + step * n for n = 0, 1, 2 ... over all rows.
-
-    Rows are numbered in ``order_cols`` order (NULLs first); when that order
-    has no ties, ids are repeatable for the same input."""
+    """Adds ``id_col`` = start + step * n for n = 0, 1, 2 ... in
+    ``order_cols`` order (NULLs first); repeatable when that order has no
+    ties."""
     spark = df.sparkSession
-    checkpoint_dir(spark)
-    ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    stable = ordered.checkpoint(eager=True)
-    numbered = stable.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_idx", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    path = scratch_path(df, "ids")
+    df.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols]).write.parquet(path)
+    stored = spark.read.parquet(path)
+    numbered = stored.select(
+        "*",
+        F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).cast("bigint").alias("_part"),
+        F.col("_metadata.row_index").alias("_idx"),
     )
-    counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a window without partitioning is bounded here.
+    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per written file: a window without partitioning is bounded here.
     offsets = counts.select(
-        "_pid",
+        "_part",
         F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_offset"),
     )
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (
-        numbered.join(F.broadcast(offsets), "_pid", "inner")
+        numbered.join(F.broadcast(offsets), "_part", "inner")
         .withColumn(id_col, (start_col + F.lit(step) * (F.col("_offset") + F.col("_idx"))).cast("bigint"))
-        .drop("_pid", "_idx", "_offset")
+        .drop("_part", "_idx", "_offset")
     )

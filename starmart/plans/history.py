@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import epoch_ms_to_timestamp, utc_date
+from starmart.operators.materialize import materialize
 from starmart.operators.scan import ordered_scan
 from starmart.plans.reports import PLAY, known_user
 from starmart.sources.tables import Warehouse
@@ -68,7 +69,7 @@ def upsert_users_current(wh: Warehouse, events: DataFrame) -> DataFrame:
     ).select(
         "user_id", "_l.first_name", "_l.last_name", "_l.gender", "_l.level", "first_seen", F.col("_l.last_seen").alias("last_seen")
     )
-    wh.overwrite(USERS_CURRENT, merged.checkpoint(eager=True))
+    wh.overwrite(USERS_CURRENT, materialize(merged, "users-current"))
     return wh.table(USERS_CURRENT.name)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.sources.jsonrecords import JsonColumn, with_parsed
+from starmart.sources.jsonrecords import JsonColumn, spread, with_parsed
 from starmart.spec import STAGING_EVENTS
 
 
@@ -42,7 +42,7 @@ def parse_event_lines(lines: DataFrame, jsonpaths: DataFrame) -> DataFrame:
     """Every non-empty line with its 18 typed columns and ``reason``
     (NULL for a good line, 'malformed' or 'bad_value:<column>')."""
     columns = event_columns(jsonpaths)
-    return with_parsed(lines.where(~is_empty_line()), "line", columns)
+    return with_parsed(spread(lines).where(~is_empty_line()), "line", columns)
 
 
 def good_event_rows(parsed: DataFrame) -> DataFrame:

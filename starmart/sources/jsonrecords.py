@@ -51,13 +51,6 @@ def top_level_key(path: str) -> str | None:
     return None
 
 
-def _vget(record: Column, path: str, dtype: str | None = None, strict: bool = False) -> Column:
-    fn = F.variant_get if strict else F.try_variant_get
-    if dtype is None:
-        return F.variant_get(record, path, "variant")
-    return fn(record, path, dtype)
-
-
 def _raw_number_text(raw: Column, key: str) -> Column:
     """The number as written after ``"key":`` in the raw text, or NULL.
 
@@ -69,63 +62,63 @@ def _raw_number_text(raw: Column, key: str) -> Column:
     return F.when(found != "", found)
 
 
-def _string_value(raw: Column, record: Column, col: JsonColumn) -> tuple[Column, Column]:
-    value = _vget(record, col.path)
-    kind = F.schema_of_variant(value)
-    printed = _vget(record, col.path, "string")
-    is_fraction = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
-    key = top_level_key(col.path)
-    if key is not None:
-        raw_text = _raw_number_text(raw, key)
-        # Keep the source text only when it denotes the same number.
-        same = raw_text.try_cast("double") == _vget(record, col.path, "double")
-        text = F.when(is_fraction & same, raw_text).otherwise(printed)
-    else:
-        text = printed
-    nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-    return text, nested
-
-
-def _typed_value(raw: Column, record: Column, col: JsonColumn) -> tuple[Column, Column, Column]:
-    """(typed value, present, bad) for one column."""
-    value = _vget(record, col.path)
-    present = value.isNotNull() & ~F.is_variant_null(value)
-    kind = F.schema_of_variant(value)
+_INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+_FRACTIONAL = ("DOUBLE", "FLOAT")
+
+
+def _typed_value(raw: Column, value: Column, kind: Column, col: JsonColumn) -> tuple[Column, Column, Column]:
+    """(typed value, present, bad) of one column from its extracted VARIANT
+    ``value`` and that value's type name ``kind``."""
+    present = value.isNotNull() & (kind != "VOID")
+    is_decimal = kind.startswith("DECIMAL")
+    is_number = kind.isin(*_INTEGRAL, *_FRACTIONAL) | is_decimal
     if col.dtype == "string":
-        text, nested = _string_value(raw, record, col)
+        printed = F.try_variant_get(value, "$", "string")
+        key = top_level_key(col.path)
+        if key is not None:
+            fraction = is_decimal | kind.isin(*_FRACTIONAL)
+            raw_text = _raw_number_text(raw, key)
+            # Keep the source text only when it denotes the same number.
+            same = raw_text.try_cast("double") == F.try_variant_get(value, "$", "double")
+            text = F.when(fraction & same, raw_text).otherwise(printed)
+        else:
+            text = printed
+        nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
         return F.when(present, text), present, present & nested
+    allowed = is_number if col.numbers_only else (is_number | (kind == "STRING"))
     if col.dtype in ("int", "bigint"):
-        as_int = _vget(record, col.path, col.dtype)
-        as_double = _vget(record, col.path, "double")
+        as_int = F.try_variant_get(value, "$", col.dtype)
+        as_double = F.try_variant_get(value, "$", "double")
         fractional = as_double.isNotNull() & (as_double != as_int.cast("double"))
-        wrong_kind = ~(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "STRING") | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"))
-        if col.numbers_only:
-            wrong_kind = wrong_kind | (kind == "STRING")
-        bad = present & (as_int.isNull() | fractional | wrong_kind)
+        bad = present & (as_int.isNull() | fractional | ~allowed)
         return F.when(present & ~bad, as_int), present, bad
     if col.dtype.startswith("decimal"):
-        as_double = _vget(record, col.path, "double")
-        truncated = whole_units_decimal(as_double)
-        numeric = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT", "BIGINT", "INT", "SMALLINT", "TINYINT")
-        ok_kind = numeric if col.numbers_only else (numeric | (kind == "STRING"))
-        bad = present & (truncated.isNull() | ~ok_kind)
+        truncated = whole_units_decimal(F.try_variant_get(value, "$", "double"))
+        bad = present & (truncated.isNull() | ~allowed)
         return F.when(present & ~bad, truncated), present, bad
     raise ValueError(f"unsupported column type {col.dtype}")
 
 
-def extract_columns(raw: Column, record: Column, columns: list[JsonColumn]) -> tuple[list[Column], Column]:
-    """Typed columns and a reason column (NULL when the record is good).
+def with_typed_columns(df: DataFrame, raw_col: str, record_col: str, columns: list[JsonColumn]) -> DataFrame:
+    """Adds the typed columns and ``reason`` (NULL when the record is good).
 
-    ``record`` must already be a VARIANT holding one JSON object; the reason
-    names the first failing column in the given order."""
+    ``record_col`` holds a VARIANT object; the reason names the first failing
+    column in the given order.  Values and their type names are extracted in
+    their own projections so each is computed once per record."""
+    vals = [f"_v{i}" for i in range(len(columns))]
+    kinds = [f"_k{i}" for i in range(len(columns))]
+    extracted = df.select(
+        "*", *[F.variant_get(F.col(record_col), c.path, "variant").alias(v) for c, v in zip(columns, vals)]
+    )
+    kinded = extracted.select("*", *[F.schema_of_variant(F.col(v)).alias(k) for v, k in zip(vals, kinds)])
     values, reasons = [], []
-    for col in columns:
-        value, present, bad = _typed_value(raw, record, col)
+    for col, v, k in zip(columns, vals, kinds):
+        value, present, bad = _typed_value(F.col(raw_col), F.col(v), F.col(k), col)
         values.append(value.cast(col.dtype).alias(col.name))
         reasons.append(F.when(bad, F.lit(f"bad_value:{col.name}")))
         if col.required:
             reasons.append(F.when(~present, F.lit(f"missing:{col.name}")))
-    return values, F.coalesce(*reasons)
+    return kinded.select("*", *values, F.coalesce(*reasons).alias("reason")).drop(*vals, *kinds)
 
 
 def parse_single_object(text: Column) -> tuple[Column, Column]:
@@ -157,8 +150,18 @@ def parse_object_sequence(text: Column) -> Column:
 def with_parsed(df: DataFrame, text_col: str, columns: list[JsonColumn]) -> DataFrame:
     """Adds the typed columns and ``reason`` for a column of one-object texts."""
     record, ok = parse_single_object(F.col(text_col))
-    staged = df.withColumn("_record", record).withColumn("_ok", ok)
-    values, reason = extract_columns(F.col(text_col), F.col("_record"), columns)
-    return staged.select(
-        "*", *values, F.when(~F.col("_ok"), F.lit(MALFORMED)).otherwise(reason).alias("reason")
+    staged = df.select("*", record.alias("_record"), ok.alias("_ok"))
+    typed = with_typed_columns(staged, text_col, "_record", columns)
+    return typed.withColumn(
+        "reason", F.when(~F.col("_ok"), F.lit(MALFORMED)).otherwise(F.col("reason"))
     ).drop("_record", "_ok")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartitions an input with fewer partitions than the
+    cluster has cores, so CPU-heavy parsing of a small input uses every
+    core; large inputs are left as they are split."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
