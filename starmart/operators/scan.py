@@ -3,8 +3,9 @@
 ``Window.partitionBy(group)`` sends every row of a group to one task, so a
 listener or session holding a third of the log would stall one executor.
 Here rows are range-partitioned on (group, order), which splits a large
-group across many partitions, and each partition is scanned by a window
-over the partition id.  The only cross-partition facts needed — the last row
+group across many partitions, written once to the checkpoint folder (so
+every pass sees the same partitions), and each partition is scanned by a
+window over the partition id.  The only cross-partition facts needed — the last row
 and the row count of each partition — form one small row per partition and
 are broadcast back to patch the first row of every partition.
 
@@ -26,6 +27,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.materialize import materialize
+
 
 def _unique(names):
     seen, out = set(), []
@@ -52,11 +55,17 @@ def ordered_scan(
     getters and returns a boolean Column."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = _unique([*group_cols, *order_cols])
+    # Remaining columns break ties, so the order is total and every pass
+    # over the rows numbers them the same way.
+    keys = _unique([*group_cols, *order_cols, *df.columns])
     fields = _unique([*keys, *carry_cols])
     sort = [F.col(c).asc_nulls_first() for c in keys]
 
-    ranged = df.repartitionByRange(n, *sort).withColumn("_pid", F.spark_partition_id())
+    # The range partitioner samples its bounds per run, so the partitioned
+    # rows are written once and every later pass reads the same partitions.
+    ranged = materialize(
+        df.repartitionByRange(n, *sort).withColumn("_pid", F.spark_partition_id()), "scan"
+    )
     in_part = Window.partitionBy("_pid").orderBy(*sort)
     scanned = ranged.withColumn("_rn", F.row_number().over(in_part) - 1).withColumn(
         "_prev_row", F.lag(F.struct(*fields)).over(in_part)

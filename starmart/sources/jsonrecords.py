@@ -118,7 +118,11 @@ def with_typed_columns(df: DataFrame, raw_col: str, record_col: str, columns: li
         reasons.append(F.when(bad, F.lit(f"bad_value:{col.name}")))
         if col.required:
             reasons.append(F.when(~present, F.lit(f"missing:{col.name}")))
-    return kinded.select("*", *values, F.coalesce(*reasons).alias("reason")).drop(*vals, *kinds)
+    # The typed row is emitted through a generator: filters on ``reason`` or
+    # on the values then stop at this step instead of being rewritten, by
+    # predicate pushdown, into many copies of the parsing expressions.
+    row = F.struct(*[F.col(c) for c in df.columns], *values, F.coalesce(*reasons).alias("reason"))
+    return kinded.select(F.inline(F.array(row)))
 
 
 def parse_single_object(text: Column) -> tuple[Column, Column]:
@@ -161,6 +165,8 @@ def spread(df: DataFrame) -> DataFrame:
     """Round-robin repartitions an input with fewer partitions than the
     cluster has cores, so CPU-heavy parsing of a small input uses every
     core; large inputs are left as they are split."""
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

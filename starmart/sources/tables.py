@@ -38,6 +38,9 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def table(self, table: str) -> DataFrame:
+        """The stored table; its file listing is refreshed first, since writes
+        from streaming micro-batches run in other sessions."""
+        self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
     # --- schema reset ---------------------------------------------------------
