@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import approx, history, pipeline, quality, reports, star
+from starmart.plans import approx, history, models, pipeline, quality, reports, star
 from starmart.sources import events as event_source
 from starmart.sources import songs as song_source
 from starmart.sources.tables import Warehouse
@@ -277,3 +277,19 @@ def sample_plays(spark: SparkSession, data_dir: str, fraction: float = 0.01, see
     """A repeatable uniform sample of song-play facts, whole rows with ids."""
     fact = fact_songplays(spark, data_dir)
     return approx.sample_rows(fact, fraction, seed, star.FACT_COLUMNS)
+
+
+# --- models ---------------------------------------------------------------------------------
+
+def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability of every user from a model trained on a split."""
+    scored, _ = models.churn_model(reports.churn_features(_events(spark, data_dir)))
+    return scored
+
+
+def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.listener_segments(reports.churn_features(_events(spark, data_dir)))
+
+
+def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.song_recommendations(_facts(spark, data_dir))
