@@ -24,7 +24,7 @@ from starmart.plans import star
 from starmart.plans.pipeline import next_songplay_id
 from starmart.sources import events as event_source
 from starmart.sources import songs as song_source
-from starmart.sources.tables import Warehouse
+from starmart.sources.tables import Warehouse, insert_replacing_partitions
 from starmart.spec import SONGPLAYS, SONGS, STAGING_EVENTS
 
 JOURNAL = "event_loads"
@@ -51,10 +51,7 @@ def _ensure_tables(wh: Warehouse) -> None:
 def seed_state(wh: Warehouse, staged_events: DataFrame, songplays: DataFrame) -> None:
     """Stores events already staged and their facts as the starting state."""
     _ensure_tables(wh)
-    wh.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    staged_events.select(*STAGING_EVENTS.column_names, F.lit("initial").alias("load_id")).write.insertInto(
-        wh.name(STAGED), overwrite=True
-    )
+    insert_replacing_partitions(staged_events.select(*STAGING_EVENTS.column_names, F.lit("initial").alias("load_id")), wh.name(STAGED))
     wh.append(SONGPLAYS, songplays)
 
 
@@ -71,13 +68,17 @@ def _new_facts(wh: Warehouse, events: DataFrame, catalog: DataFrame) -> DataFram
     semi-joined with the new fact keys, which is the small side."""
     candidates = materialize(star.fact_rows(events, catalog), "new-facts")
     span = candidates.agg(F.min("start_time").alias("lo"), F.max("start_time").alias("hi")).first()
-    stored = wh.table(SONGPLAYS.name).select(*star.FACT_COLUMNS)
+    stored = wh.table(SONGPLAYS.name)
+    day = F.col(SONGPLAYS.date_partition[0])
     if span["lo"] is not None:
+        # The day bounds prune whole partitions before any file is opened.
         stored = stored.where(
-            F.col("start_time").isNull() | F.col("start_time").between(span["lo"], span["hi"])
+            (day.isNull() & F.col("start_time").isNull())
+            | (day.between(span["lo"].date(), span["hi"].date()) & F.col("start_time").between(span["lo"], span["hi"]))
         )
     else:
-        stored = stored.where(F.col("start_time").isNull())
+        stored = stored.where(day.isNull() & F.col("start_time").isNull())
+    stored = stored.select(*star.FACT_COLUMNS)
     keys = star.FACT_COLUMNS
 
     def same(a, b):
@@ -96,13 +97,8 @@ def _apply_load(wh: Warehouse, load_id: str, lines: DataFrame, jsonpaths: DataFr
     paths = wh.table(JOURNAL).where(F.col("load_id") == load_id).select("path")
     mine = lines.join(paths, "path", "left_semi")
     parsed = materialize(event_source.parse_event_lines(mine, jsonpaths), "incremental-lines")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    event_source.good_event_rows(parsed).withColumn("load_id", F.lit(load_id)).write.insertInto(
-        wh.name(STAGED), overwrite=True
-    )
-    event_source.bad_event_lines(parsed).withColumn("load_id", F.lit(load_id)).write.insertInto(
-        wh.name(REJECTS), overwrite=True
-    )
+    insert_replacing_partitions(event_source.good_event_rows(parsed).withColumn("load_id", F.lit(load_id)), wh.name(STAGED))
+    insert_replacing_partitions(event_source.bad_event_lines(parsed).withColumn("load_id", F.lit(load_id)), wh.name(REJECTS))
     fresh = _new_facts(wh, event_source.good_event_rows(parsed), catalog)
     start = next_songplay_id(wh)
     wh.append(SONGPLAYS, assign_row_ids(fresh, "songplay_id", star.FACT_COLUMNS, start=start))
@@ -126,7 +122,7 @@ def incremental_event_load(wh: Warehouse, lines: DataFrame, jsonpaths: DataFrame
         load_id = uuid.uuid4().hex
         wh.append_rows(JOURNAL, materialize(pending.select(F.lit(load_id).alias("load_id"), "path"), "journal"))
         _apply_load(wh, load_id, lines, jsonpaths, catalog)
-    return wh.table(SONGPLAYS.name)
+    return wh.rows(SONGPLAYS)
 
 
 # --- song catalog merge -----------------------------------------------------------

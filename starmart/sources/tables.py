@@ -19,6 +19,20 @@ from starmart.operators.constraints import conform
 from starmart.spec import TableSpec
 
 
+def insert_replacing_partitions(df: DataFrame, table: str) -> None:
+    """INSERT OVERWRITE that replaces only the partitions present in ``df``.
+
+    The session's overwrite mode is switched to dynamic for this write only."""
+    conf = df.sparkSession.conf
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = conf.get(key)
+    conf.set(key, "dynamic")
+    try:
+        df.write.insertInto(table, overwrite=True)
+    finally:
+        conf.set(key, before)
+
+
 class Warehouse:
     """One database of the session catalog that holds the seven tables."""
 
@@ -43,15 +57,23 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
+    def rows(self, spec: TableSpec) -> DataFrame:
+        """The stored table with only its declared columns (no derived
+        partition column)."""
+        return self.table(spec.name).select(*spec.column_names)
+
     # --- schema reset ---------------------------------------------------------
 
     def create_table(self, spec: TableSpec) -> None:
         """CREATE TABLE IF NOT EXISTS with the declared columns and layout."""
-        layout = ""
+        layout, ddl = "", spec.ddl()
+        if spec.date_partition:
+            ddl += f", `{spec.date_partition[0]}` date"
+            layout += f" PARTITIONED BY ({spec.date_partition[0]})"
         if spec.bucket_by:
             sort = f" SORTED BY ({', '.join(spec.sort_by)})" if spec.sort_by else ""
-            layout = f" CLUSTERED BY ({spec.bucket_by}){sort} INTO {self.buckets} BUCKETS"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({spec.ddl()}) USING parquet{layout}")
+            layout += f" CLUSTERED BY ({spec.bucket_by}){sort} INTO {self.buckets} BUCKETS"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({ddl}) USING parquet{layout}")
 
     def drop_table(self, spec: TableSpec) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(spec.name)}")
@@ -69,18 +91,22 @@ class Warehouse:
     def laid_out(self, spec: TableSpec, df: DataFrame) -> DataFrame:
         """Rows arranged for the table's layout before the write.
 
-        Bucketed tables: each bucket's rows are spread over ``bucket_split``
-        tasks by a hash of the row, and the tasks are range-partitioned on
-        (bucket, split), so every task writes one or two bucket files and a
-        hot song does not land in a single task.  Sorted tables: a
-        distributed sort on the key."""
+        Date-partitioned tables get their date column.  Bucketed tables: each
+        (day, bucket)'s rows are spread over ``bucket_split`` tasks by a hash
+        of the row, and the tasks are range-partitioned on (day, bucket,
+        split), so every task writes one or two files and a hot song does not
+        land in a single task.  Sorted tables: a distributed sort on the key."""
+        if spec.date_partition:
+            part, source = spec.date_partition
+            df = df.withColumn(part, F.to_date(F.col(source)))
         if spec.bucket_by:
             n, k = self.buckets, self.bucket_split
             bucket = F.pmod(F.hash(F.col(spec.bucket_by)), F.lit(n))
             split = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(k))
+            ranges = [F.col(spec.date_partition[0]).asc_nulls_first()] if spec.date_partition else []
             return (
                 df.withColumn("_slot", bucket * k + split)
-                .repartitionByRange(n * k, "_slot")
+                .repartitionByRange(n * k, *ranges, F.col("_slot"))
                 .drop("_slot")
                 .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in spec.sort_by])
             )

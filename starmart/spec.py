@@ -22,6 +22,9 @@ class TableSpec:
     identity: str | None = None
     bucket_by: str | None = None
     sort_by: tuple[str, ...] = field(default_factory=tuple)
+    # (partition column, timestamp column it is the date of): stored tables
+    # are split by day so time-range reads skip whole folders.
+    date_partition: tuple[str, str] | None = None
 
     @property
     def column_names(self) -> list[str]:
@@ -76,6 +79,7 @@ SONGPLAYS = TableSpec(
     identity="songplay_id",
     bucket_by="song_id",
     sort_by=("start_time", "session_id"),
+    date_partition=("start_date", "start_time"),
 )
 
 USERS = TableSpec(

@@ -172,4 +172,4 @@ def start_songplays(wh: Warehouse, landing: str, jsonpaths: DataFrame, catalog:
 
 
 def songplays_result(wh: Warehouse) -> DataFrame:
-    return wh.table(SONGPLAYS.name)
+    return wh.rows(SONGPLAYS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.sources.files import split_lines
-from starmart.sources.tables import Warehouse
+from starmart.sources.tables import Warehouse, insert_replacing_partitions
 
 
 def log_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -40,8 +40,7 @@ def batch_table(wh: Warehouse, name: str, ddl: str) -> None:
 
 def write_batch(wh: Warehouse, name: str, df: DataFrame, batch_id: int) -> None:
     """Replaces the rows of ``batch_id`` in table ``name`` (idempotent)."""
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.insertInto(wh.name(name), overwrite=True)
+    insert_replacing_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), wh.name(name))
 
 
 def run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
