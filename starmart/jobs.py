@@ -293,3 +293,11 @@ def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.song_recommendations(_facts(spark, data_dir))
+
+
+def catalog_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.catalog_match_rate(_events(spark, data_dir), _songs(spark, data_dir))
+
+
+def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.upgrade_funnel(_events(spark, data_dir))

@@ -334,3 +334,36 @@ def unmatched_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
         unmatched.join(loose, (F.lower(F.trim("song")) == F.col("_s")) & (F.lower(F.trim("artist")) == F.col("_a")), "left")
         .select("song", "artist", "plays", "users", F.coalesce("ci_match", F.lit(False)).alias("ci_match"))
     )
+
+
+def catalog_match_rate(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Per UTC day, plays and the share of them whose exact title and artist
+    name match a catalog record of at least one whole second: the part of
+    listening the star schema can attribute to a song."""
+    d = F.col("duration")
+    keys = (
+        songs.where((d >= 1) & ~F.isnan(d.cast("double")))
+        .select(F.col("title").alias("song"), F.col("artist_name").alias("artist"))
+        .distinct()
+        .withColumn("_matched", F.lit(1))
+    )
+    plays = events.where((F.col("page") == PLAY) & F.col("ts").isNotNull()).select(
+        utc_date("ts").alias("day"), "song", "artist"
+    )
+    return (
+        plays.join(keys, ["song", "artist"], "left")
+        .groupBy("day")
+        .agg(F.count(F.lit(1)).alias("plays"), F.count("_matched").alias("matched_plays"))
+        .withColumn("match_rate", (F.col("matched_plays") / F.col("plays")).cast("double"))
+    )
+
+
+def upgrade_funnel(events: DataFrame) -> DataFrame:
+    """Per UTC day, known users who opened the upgrade page, who submitted an
+    upgrade and who submitted a downgrade."""
+    rows = events.where(F.col("ts").isNotNull() & known_user())
+    return rows.groupBy(utc_date("ts").alias("day")).agg(
+        F.count_distinct(F.when(F.col("page") == "Upgrade", F.col("user_id"))).alias("upgrade_views"),
+        F.count_distinct(F.when(F.col("page") == "Submit Upgrade", F.col("user_id"))).alias("upgrades"),
+        F.count_distinct(F.when(F.col("page") == "Submit Downgrade", F.col("user_id"))).alias("downgrades"),
+    )
