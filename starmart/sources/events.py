@@ -19,7 +19,7 @@ class BadRecordsError(RuntimeError):
     """A load met more bad records than it was allowed to skip."""
 
 
-def event_columns(jsonpaths: DataFrame) -> list[JsonColumn]:
+def event_columns(jsonpaths: DataFrame, max_bytes: int | None = None) -> list[JsonColumn]:
     """Pairs the staging columns with the paths of a path file.
 
     The path file is configuration with one row per staging column, so it is
@@ -31,17 +31,22 @@ def event_columns(jsonpaths: DataFrame) -> list[JsonColumn]:
         raise ValueError(
             f"the path file must map positions 1..{len(names)} once each, got {positions}"
         )
-    return [JsonColumn(name, STAGING_EVENTS.dtype(name), r["json_path"]) for name, r in zip(names, rows)]
+    return [
+        JsonColumn(name, STAGING_EVENTS.dtype(name), r["json_path"],
+                   max_bytes=max_bytes if STAGING_EVENTS.dtype(name) == "string" else None)
+        for name, r in zip(names, rows)
+    ]
 
 
 def is_empty_line(line_col: str = "line"):
     return F.col(line_col).isNull() | (F.trim(F.col(line_col)) == "")
 
 
-def parse_event_lines(lines: DataFrame, jsonpaths: DataFrame) -> DataFrame:
+def parse_event_lines(lines: DataFrame, jsonpaths: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Every non-empty line with its 18 typed columns and ``reason``
-    (NULL for a good line, 'malformed' or 'bad_value:<column>')."""
-    columns = event_columns(jsonpaths)
+    (NULL for a good line, 'malformed' or 'bad_value:<column>').  With
+    ``max_bytes``, longer text values are bad values."""
+    columns = event_columns(jsonpaths, max_bytes)
     return with_parsed(spread(lines).where(~is_empty_line()), "line", columns)
 
 

@@ -26,13 +26,16 @@ class JsonColumn:
     """One target column: its name, declared Spark type, JSON path and rules.
 
     ``numbers_only`` rejects JSON strings for numeric columns; ``required``
-    rejects absent keys and JSON null (reported as ``missing:<name>``)."""
+    rejects absent keys and JSON null (reported as ``missing:<name>``);
+    ``max_bytes`` rejects text longer than that many UTF-8 bytes, as a
+    bounded VARCHAR column would."""
 
     name: str
     dtype: str
     path: str
     required: bool = False
     numbers_only: bool = False
+    max_bytes: int | None = None
 
 
 _SIMPLE_KEY = [
@@ -83,8 +86,10 @@ def _typed_value(raw: Column, value: Column, kind: Column, col: JsonColumn) -> t
             text = F.when(fraction & same, raw_text).otherwise(printed)
         else:
             text = printed
-        nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-        return F.when(present, text), present, present & nested
+        bad = kind.startswith("OBJECT") | kind.startswith("ARRAY")
+        if col.max_bytes is not None:
+            bad = bad | (F.octet_length(text) > col.max_bytes)
+        return F.when(present, text), present, present & bad
     allowed = is_number if col.numbers_only else (is_number | (kind == "STRING"))
     if col.dtype in ("int", "bigint"):
         as_int = F.try_variant_get(value, "$", col.dtype)
