@@ -33,7 +33,7 @@ STAGED = "staging_event_loads"
 REJECTS = "event_line_rejects"
 
 
-def _ensure_tables(wh: Warehouse) -> None:
+def _ensure_tables(wh: Warehouse, with_fact: bool = True) -> None:
     spark = wh.spark
     spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.name(JOURNAL)} (load_id string, path string) USING parquet")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.name(APPLIED)} (load_id string, path string) USING parquet")
@@ -45,12 +45,13 @@ def _ensure_tables(wh: Warehouse) -> None:
         f"CREATE TABLE IF NOT EXISTS {wh.name(REJECTS)} (path string, line_no int, line string, reason string, "
         "load_id string) USING parquet PARTITIONED BY (load_id)"
     )
-    wh.create_table(SONGPLAYS)
+    if with_fact:
+        wh.create_table(SONGPLAYS)
 
 
 def seed_state(wh: Warehouse, staged_events: DataFrame, songplays: DataFrame) -> None:
     """Stores events already staged and their facts as the starting state."""
-    _ensure_tables(wh)
+    _ensure_tables(wh, with_fact=False)
     insert_replacing_partitions(staged_events.select(*STAGING_EVENTS.column_names, F.lit("initial").alias("load_id")), wh.name(STAGED))
     wh.append(SONGPLAYS, songplays)
 

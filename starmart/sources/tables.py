@@ -37,11 +37,14 @@ class Warehouse:
     """One database of the session catalog that holds the seven tables."""
 
     def __init__(self, spark: SparkSession, database: str | None = None, location: str | None = None,
-                 buckets: int | None = None, bucket_split: int = 4):
+                 buckets: int | None = None, bucket_split: int = 4,
+                 bucket_bytes: int = 512 * 1024 * 1024, max_buckets: int = 4096):
         self.spark = spark
         self.database = database or f"starmart_{uuid.uuid4().hex[:12]}"
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = buckets
         self.bucket_split = bucket_split
+        self.bucket_bytes = bucket_bytes
+        self.max_buckets = max_buckets
         where = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{where}")
 
@@ -64,7 +67,22 @@ class Warehouse:
 
     # --- schema reset ---------------------------------------------------------
 
-    def create_table(self, spec: TableSpec) -> None:
+    def bucket_count(self, spec: TableSpec, df: DataFrame | None = None) -> int:
+        """Buckets of a bucketed table: as stored when the table exists, else
+        the configured number, else sized from the first rows written so a
+        bucket holds about ``bucket_bytes`` (Spark's size estimate)."""
+        if self.exists(spec.name):
+            for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(spec.name)}").collect():
+                if row.col_name == "Num Buckets":
+                    return int(row.data_type)
+        if self.buckets:
+            return self.buckets
+        if df is None:
+            return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        return max(1, min(self.max_buckets, -(-size // self.bucket_bytes)))
+
+    def create_table(self, spec: TableSpec, df: DataFrame | None = None) -> None:
         """CREATE TABLE IF NOT EXISTS with the declared columns and layout."""
         layout, ddl = "", spec.ddl()
         if spec.date_partition:
@@ -72,7 +90,7 @@ class Warehouse:
             layout += f" PARTITIONED BY ({spec.date_partition[0]})"
         if spec.bucket_by:
             sort = f" SORTED BY ({', '.join(spec.sort_by)})" if spec.sort_by else ""
-            layout += f" CLUSTERED BY ({spec.bucket_by}){sort} INTO {self.buckets} BUCKETS"
+            layout += f" CLUSTERED BY ({spec.bucket_by}){sort} INTO {self.bucket_count(spec, df)} BUCKETS"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({ddl}) USING parquet{layout}")
 
     def drop_table(self, spec: TableSpec) -> None:
@@ -100,7 +118,7 @@ class Warehouse:
             part, source = spec.date_partition
             df = df.withColumn(part, F.to_date(F.col(source)))
         if spec.bucket_by:
-            n, k = self.buckets, self.bucket_split
+            n, k = self.bucket_count(spec), self.bucket_split
             bucket = F.pmod(F.hash(F.col(spec.bucket_by)), F.lit(n))
             split = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(k))
             ranges = [F.col(spec.date_partition[0]).asc_nulls_first()] if spec.date_partition else []
@@ -116,16 +134,16 @@ class Warehouse:
 
     def append(self, spec: TableSpec, df: DataFrame) -> None:
         """INSERT INTO: columns by position as declared, NOT NULL enforced."""
-        self.create_table(spec)
-        rows = self.laid_out(spec, conform(df, spec))
-        rows.write.insertInto(self.name(spec.name))
+        typed = conform(df, spec)
+        self.create_table(spec, typed)
+        self.laid_out(spec, typed).write.insertInto(self.name(spec.name))
 
     def overwrite(self, spec: TableSpec, df: DataFrame) -> None:
         """Replaces the table's rows.  ``df`` must not read the same table;
         checkpoint it first when it does."""
-        self.create_table(spec)
-        rows = self.laid_out(spec, conform(df, spec))
-        rows.write.insertInto(self.name(spec.name), overwrite=True)
+        typed = conform(df, spec)
+        self.create_table(spec, typed)
+        self.laid_out(spec, typed).write.insertInto(self.name(spec.name), overwrite=True)
 
     def append_rows(self, table: str, df: DataFrame) -> None:
         """Appends to a plain side table (reports, quarantines, bookkeeping),
