@@ -236,11 +236,9 @@ def late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- user history ---------------------------------------------------------------------
 
 def users_current(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """The deduplicated user dimension, upserted into the stored table when a
-    warehouse is given."""
-    if warehouse is not None:
-        return history.upsert_users_current(warehouse, _events(spark, data_dir))
-    return history.users_current(_events(spark, data_dir))
+    """The deduplicated user dimension, upserted into the stored
+    ``users_current`` table (of ``warehouse``, or a new database)."""
+    return history.upsert_users_current(warehouse or Warehouse(spark), _events(spark, data_dir))
 
 
 def users_level_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,3 +80,15 @@ def test_load_staging_counts(spark, odd_dir):
     assert wh.table("staging_events").count() == 2 * again["staging_events"].rows_loaded
     with pytest.raises(BadRecordsError):
         jobs.load_staging(spark, sf_small, max_bad=0, warehouse=Warehouse(spark))
+
+
+def test_users_current_upsert_keeps_latest(spark, sf_small):
+    from starmart.plans import history
+    wh = Warehouse(spark)
+    events = spark.read.parquet(f"{sf_small}/app_events.parquet")
+    first = events.where("ts < 1800000000000")
+    later = events.where("ts >= 1800000000000 or ts is null")
+    history.upsert_users_current(wh, first)
+    merged = {r.user_id: tuple(r) for r in history.upsert_users_current(wh, later).collect()}
+    direct = {r.user_id: tuple(r) for r in history.users_current(events).collect()}
+    assert merged == direct
