@@ -61,7 +61,7 @@ def staging_events(wh: Warehouse) -> DataFrame:
     return wh.table(STAGED).select(*STAGING_EVENTS.column_names)
 
 
-def _new_facts(wh: Warehouse, events: DataFrame, catalog: DataFrame) -> DataFrame:
+def new_facts(wh: Warehouse, events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Facts of ``events`` that no stored fact already holds.
 
     Stored facts are first narrowed to the new facts' time span (pushed to
@@ -100,7 +100,7 @@ def _apply_load(wh: Warehouse, load_id: str, lines: DataFrame, jsonpaths: DataFr
     parsed = materialize(event_source.parse_event_lines(mine, jsonpaths), "incremental-lines")
     insert_replacing_partitions(event_source.good_event_rows(parsed).withColumn("load_id", F.lit(load_id)), wh.name(STAGED))
     insert_replacing_partitions(event_source.bad_event_lines(parsed).withColumn("load_id", F.lit(load_id)), wh.name(REJECTS))
-    fresh = _new_facts(wh, event_source.good_event_rows(parsed), catalog)
+    fresh = new_facts(wh, event_source.good_event_rows(parsed), catalog)
     start = next_songplay_id(wh)
     wh.append(SONGPLAYS, assign_row_ids(fresh, "songplay_id", star.FACT_COLUMNS, start=start))
     wh.append_rows(APPLIED, paths.select(F.lit(load_id).alias("load_id"), "path"))

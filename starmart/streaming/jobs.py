@@ -12,7 +12,7 @@ from starmart.functions import epoch_ms_to_timestamp
 from starmart.operators.keys import assign_row_ids
 from starmart.operators.scan import ordered_scan
 from starmart.plans import star
-from starmart.plans.incremental import _new_facts
+from starmart.plans.incremental import new_facts
 from starmart.plans.pipeline import next_songplay_id
 from starmart.sources import events as event_source
 from starmart.sources.tables import Warehouse
@@ -165,7 +165,7 @@ def start_songplays(wh: Warehouse, landing: str, jsonpaths: DataFrame, catalog:
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_facts(wh, batch, catalog)
+        fresh = new_facts(wh, batch, catalog)
         wh.append(SONGPLAYS, assign_row_ids(fresh, "songplay_id", star.FACT_COLUMNS, start=next_songplay_id(wh)))
 
     return run(rows, handle, checkpoint, **kw)
