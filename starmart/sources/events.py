@@ -42,12 +42,14 @@ def is_empty_line(line_col: str = "line"):
     return F.col(line_col).isNull() | (F.trim(F.col(line_col)) == "")
 
 
-def parse_event_lines(lines: DataFrame, jsonpaths: DataFrame, max_bytes: int | None = None) -> DataFrame:
+def parse_event_lines(lines: DataFrame, jsonpaths: DataFrame, max_bytes: int | None = None,
+                      guard: bool = True) -> DataFrame:
     """Every non-empty line with its 18 typed columns and ``reason``
     (NULL for a good line, 'malformed' or 'bad_value:<column>').  With
-    ``max_bytes``, longer text values are bad values."""
+    ``max_bytes``, longer text values are bad values.  ``guard=False`` suits
+    a caller that writes the result before filtering it."""
     columns = event_columns(jsonpaths, max_bytes)
-    return with_parsed(spread(lines).where(~is_empty_line()), "line", columns)
+    return with_parsed(spread(lines).where(~is_empty_line()), "line", columns, guard=guard)
 
 
 def good_event_rows(parsed: DataFrame) -> DataFrame:

@@ -69,21 +69,22 @@ _INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _FRACTIONAL = ("DOUBLE", "FLOAT")
 
 
-def _typed_value(raw: Column, value: Column, kind: Column, col: JsonColumn) -> tuple[Column, Column, Column]:
+def _is_fraction(kind: Column) -> Column:
+    return kind.startswith("DECIMAL") | kind.isin(*_FRACTIONAL)
+
+
+def _typed_value(value: Column, kind: Column, raw_number: Column | None, col: JsonColumn) -> tuple[Column, Column, Column]:
     """(typed value, present, bad) of one column from its extracted VARIANT
-    ``value`` and that value's type name ``kind``."""
+    ``value``, that value's type name ``kind`` and, for text columns, the
+    number as written in the source when the value is fractional."""
     present = value.isNotNull() & (kind != "VOID")
-    is_decimal = kind.startswith("DECIMAL")
-    is_number = kind.isin(*_INTEGRAL, *_FRACTIONAL) | is_decimal
+    is_number = kind.isin(*_INTEGRAL) | _is_fraction(kind)
     if col.dtype == "string":
         printed = F.try_variant_get(value, "$", "string")
-        key = top_level_key(col.path)
-        if key is not None:
-            fraction = is_decimal | kind.isin(*_FRACTIONAL)
-            raw_text = _raw_number_text(raw, key)
+        if raw_number is not None:
             # Keep the source text only when it denotes the same number.
-            same = raw_text.try_cast("double") == F.try_variant_get(value, "$", "double")
-            text = F.when(fraction & same, raw_text).otherwise(printed)
+            same = raw_number.try_cast("double") == F.try_variant_get(value, "$", "double")
+            text = F.when(raw_number.isNotNull() & same, raw_number).otherwise(printed)
         else:
             text = printed
         bad = kind.startswith("OBJECT") | kind.startswith("ARRAY")
@@ -94,7 +95,10 @@ def _typed_value(raw: Column, value: Column, kind: Column, col: JsonColumn) -> t
     if col.dtype in ("int", "bigint"):
         as_int = F.try_variant_get(value, "$", col.dtype)
         as_double = F.try_variant_get(value, "$", "double")
-        fractional = as_double.isNotNull() & (as_double != as_int.cast("double"))
+        # Only a non-integer JSON value can carry a fraction.
+        fractional = F.when(
+            ~kind.isin(*_INTEGRAL), as_double.isNotNull() & (as_double != as_int.cast("double"))
+        ).otherwise(F.lit(False))
         bad = present & (as_int.isNull() | fractional | ~allowed)
         return F.when(present & ~bad, as_int), present, bad
     if col.dtype.startswith("decimal"):
@@ -104,30 +108,48 @@ def _typed_value(raw: Column, value: Column, kind: Column, col: JsonColumn) -> t
     raise ValueError(f"unsupported column type {col.dtype}")
 
 
-def with_typed_columns(df: DataFrame, raw_col: str, record_col: str, columns: list[JsonColumn]) -> DataFrame:
+def with_typed_columns(df: DataFrame, raw_col: str, record_col: str, columns: list[JsonColumn],
+                       guard: bool = True) -> DataFrame:
     """Adds the typed columns and ``reason`` (NULL when the record is good).
 
     ``record_col`` holds a VARIANT object; the reason names the first failing
-    column in the given order.  Values and their type names are extracted in
-    their own projections so each is computed once per record."""
+    column in the given order.  Values, their type names and source number
+    texts are extracted in their own projections so each is computed once
+    per record.  With ``guard``, the typed row is emitted through a
+    generator, so that filters on ``reason`` or the values stop there instead
+    of being rewritten by predicate pushdown into many copies of the parsing
+    expressions; callers that write the result straight away can skip it."""
     vals = [f"_v{i}" for i in range(len(columns))]
     kinds = [f"_k{i}" for i in range(len(columns))]
+    nums = [f"_n{i}" for i in range(len(columns))]
     extracted = df.select(
         "*", *[F.variant_get(F.col(record_col), c.path, "variant").alias(v) for c, v in zip(columns, vals)]
     )
     kinded = extracted.select("*", *[F.schema_of_variant(F.col(v)).alias(k) for v, k in zip(vals, kinds)])
+    number_cols, has_number = [], {}
+    for col, k, nm in zip(columns, kinds, nums):
+        key = top_level_key(col.path) if col.dtype == "string" else None
+        if key is not None:
+            number_cols.append(F.when(_is_fraction(F.col(k)), _raw_number_text(F.col(raw_col), key)).alias(nm))
+            has_number[nm] = True
+    numbered = kinded.select("*", *number_cols)
     values, reasons = [], []
-    for col, v, k in zip(columns, vals, kinds):
-        value, present, bad = _typed_value(F.col(raw_col), F.col(v), F.col(k), col)
+    for col, v, k, nm in zip(columns, vals, kinds, nums):
+        value, present, bad = _typed_value(F.col(v), F.col(k), F.col(nm) if nm in has_number else None, col)
         values.append(value.cast(col.dtype).alias(col.name))
         reasons.append(F.when(bad, F.lit(f"bad_value:{col.name}")))
         if col.required:
             reasons.append(F.when(~present, F.lit(f"missing:{col.name}")))
-    # The typed row is emitted through a generator: filters on ``reason`` or
-    # on the values then stop at this step instead of being rewritten, by
-    # predicate pushdown, into many copies of the parsing expressions.
-    row = F.struct(*[F.col(c) for c in df.columns], *values, F.coalesce(*reasons).alias("reason"))
-    return kinded.select(F.inline(F.array(row)))
+    outputs = [*[F.col(c) for c in df.columns], *values, F.coalesce(*reasons).alias("reason")]
+    if guard:
+        return numbered.select(F.inline(F.array(F.struct(*outputs))))
+    return numbered.select(*outputs)
+
+
+def is_object(v: Column, path: str = "$") -> Column:
+    """Whether the VARIANT value at ``path`` is a JSON object: only an
+    object converts to a struct (a one-field struct is the cheapest)."""
+    return F.try_variant_get(v, path, "struct<`__probe`: int>").isNotNull()
 
 
 def parse_single_object(text: Column) -> tuple[Column, Column]:
@@ -137,9 +159,8 @@ def parse_single_object(text: Column) -> tuple[Column, Column]:
     object makes the parse fail rather than being dropped silently."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     record = F.variant_get(wrapped, "$[0]", "variant")
-    is_object = F.try_variant_get(wrapped, "$[0]", "map<string,variant>").isNotNull()
     single = F.variant_get(wrapped, "$[1]", "variant").isNull()
-    ok = wrapped.isNotNull() & is_object & single
+    ok = wrapped.isNotNull() & is_object(wrapped, "$[0]") & single
     return record, F.coalesce(ok, F.lit(False))
 
 
@@ -152,15 +173,15 @@ def parse_object_sequence(text: Column) -> Column:
     )
     parsed = F.coalesce(direct, joined)
     items = F.try_variant_get(parsed, "$", "array<variant>")
-    all_objects = F.forall(items, lambda v: F.try_variant_get(v, "$", "map<string,variant>").isNotNull())
+    all_objects = F.forall(items, lambda v: is_object(v))
     return F.when((F.size(items) > 0) & all_objects, items)
 
 
-def with_parsed(df: DataFrame, text_col: str, columns: list[JsonColumn]) -> DataFrame:
+def with_parsed(df: DataFrame, text_col: str, columns: list[JsonColumn], guard: bool = True) -> DataFrame:
     """Adds the typed columns and ``reason`` for a column of one-object texts."""
     record, ok = parse_single_object(F.col(text_col))
     staged = df.select("*", record.alias("_record"), ok.alias("_ok"))
-    typed = with_typed_columns(staged, text_col, "_record", columns)
+    typed = with_typed_columns(staged, text_col, "_record", columns, guard=guard)
     return typed.withColumn(
         "reason", F.when(~F.col("_ok"), F.lit(MALFORMED)).otherwise(F.col("reason"))
     ).drop("_record", "_ok")
