@@ -17,6 +17,7 @@ from starmart.sources.tables import Warehouse
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The input table ``name`` of ``data_dir`` (``<name>.parquet``)."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -28,18 +29,22 @@ def fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User dimension: distinct user attributes of events carrying a user id."""
     return star.dim_users(read_table(spark, data_dir, "app_events"))
 
 
 def dim_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song dimension: distinct catalog song attributes, durations in whole seconds."""
     return star.dim_songs(read_table(spark, data_dir, "song_records"))
 
 
 def dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist dimension: distinct artist attributes, coordinates in whole degrees."""
     return star.dim_artists(read_table(spark, data_dir, "song_records"))
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time dimension: every distinct event second with its calendar parts."""
     return star.dim_time(read_table(spark, data_dir, "app_events"))
 
 
@@ -120,116 +125,144 @@ def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most played song ids with listeners and catalog title."""
     return reports.top_songs(_facts(spark, data_dir), _songs(spark, data_dir))
 
 
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most played artists with listeners and distinct songs."""
     return reports.top_artists(_facts(spark, data_dir))
 
 
 def daily_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the five most played song ids."""
     return reports.daily_top_songs(_facts(spark, data_dir))
 
 
 def plays_by_hour_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and listeners per hour of day and subscription level."""
     return reports.plays_by_hour_level(_facts(spark, data_dir))
 
 
 def plays_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and distinct songs per calendar year, ISO week and weekday."""
     return reports.plays_by_weekday(_facts(spark, data_dir))
 
 
 def plays_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays, listeners and paid share per user location."""
     return reports.plays_by_location(_facts(spark, data_dir))
 
 
 def user_play_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: plays, distinct songs, artists and sessions, first and last play."""
     return reports.user_play_stats(_facts(spark, data_dir))
 
 
 def songs_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog songs and plays per release year."""
     return reports.songs_by_year(_facts(spark, data_dir), star.dim_songs(_songs(spark, data_dir)))
 
 
 def artist_catalog_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per artist: songs, mean duration, known release years, unknown-year songs."""
     return reports.artist_catalog_stats(star.dim_songs(_songs(spark, data_dir)))
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users, events and plays per UTC day and level."""
     return reports.daily_active_users(_events(spark, data_dir))
 
 
 def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct, paid and new users per UTC month."""
     return reports.monthly_active_users(_events(spark, data_dir))
 
 
 def page_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily events, users and errors per page and authentication state."""
     return reports.page_activity(_events(spark, data_dir))
 
 
 def active_listeners_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct listeners and plays per UTC minute."""
     return reports.active_listeners_per_minute(_events(spark, data_dir))
 
 
 def listening_seconds_per_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and whole seconds listened per user and day."""
     return reports.listening_seconds_per_user_day(_events(spark, data_dir))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session: owner, span, events, plays and seconds listened."""
     return reports.session_summary(_events(spark, data_dir))
 
 
 def user_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's three most played artists with their share."""
     return reports.user_top_artists(_events(spark, data_dir))
 
 
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users of each first-seen week active in each later week."""
     return reports.weekly_retention(_events(spark, data_dir))
 
 
 def churned_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelling users with time, level and activity before cancelling."""
     return reports.churned_users(_events(spark, data_dir))
 
 
 def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user behaviour before cancelling and the churn label."""
     return reports.churn_features(_events(spark, data_dir))
 
 
 def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays matching no playable catalog record, per title and artist."""
     return reports.unmatched_plays(_events(spark, data_dir), _songs(spark, data_dir))
 
 
 # --- data quality -------------------------------------------------------------------
 
 def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated or NULL declared keys of the five star tables."""
     return quality.primary_key_audit(_events(spark, data_dir), _songs(spark, data_dir))
 
 
 def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact keys missing from their dimensions."""
     return quality.orphan_fact_keys(_events(spark, data_dir), _songs(spark, data_dir))
 
 
 def catalog_title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title and artist pairs carried by several song ids."""
     return quality.catalog_title_collisions(_songs(spark, data_dir))
 
 
 def artist_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist ids whose records disagree on name, location or coordinates."""
     return quality.artist_attribute_conflicts(_songs(spark, data_dir))
 
 
 def song_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song ids on several records: exact repeats or conflicts."""
     return quality.song_id_conflicts(_songs(spark, data_dir))
 
 
 def event_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL, empty and distinct counts for every event column."""
     return quality.event_null_profile(_events(spark, data_dir))
 
 
 def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: rows, distinct rows and distinct fact seconds."""
     return quality.duplicate_event_report(_events(spark, data_dir))
 
 
 def late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log files holding lines from before the file's day."""
     return quality.late_log_lines(read_table(spark, data_dir, "event_files"))
 
 
@@ -242,32 +275,39 @@ def users_current(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
 
 
 def users_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uninterrupted subscription-level periods per user."""
     return history.users_level_history(_events(spark, data_dir))
 
 
 def level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upgrades, downgrades and other level changes per day."""
     return history.level_changes(_events(spark, data_dir))
 
 
 def song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often one song follows another within a session."""
     return history.song_transitions(_events(spark, data_dir))
 
 
 # --- approximate answers ------------------------------------------------------------------
 
 def approx_listeners_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and estimated distinct listeners per song and artist."""
     return approx.approx_listeners_per_song(_events(spark, data_dir))
 
 
 def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and estimated distinct users per day."""
     return approx.approx_daily_users(_events(spark, data_dir))
 
 
 def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate session length and plays quantiles by level."""
     return approx.approx_session_length_quantiles(_events(spark, data_dir))
 
 
 def heavy_hitter_songs(spark: SparkSession, data_dir: str, phi: float = 0.001) -> DataFrame:
+    """Songs holding at least a share ``phi`` of all plays."""
     return approx.heavy_hitter_songs(_events(spark, data_dir), phi)
 
 
@@ -286,16 +326,20 @@ def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users clustered into listening segments."""
     return models.listener_segments(reports.churn_features(_events(spark, data_dir)))
 
 
 def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unplayed songs per user from an implicit-feedback model."""
     return models.song_recommendations(_facts(spark, data_dir))
 
 
 def catalog_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily plays and the share matched to the catalog."""
     return reports.catalog_match_rate(_events(spark, data_dir), _songs(spark, data_dir))
 
 
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily users opening, submitting upgrades and submitting downgrades."""
     return reports.upgrade_funnel(_events(spark, data_dir))
