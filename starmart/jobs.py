@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans import approx, history, models, pipeline, quality, reports, star
 from starmart.sources import events as event_source
 from starmart.sources import songs as song_source
+from starmart.functions import timeparts
+from starmart.operators import constraints
 from starmart.sources.tables import Warehouse
+from starmart.spec import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TIME
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -343,3 +346,49 @@ def catalog_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily users opening, submitting upgrades and submitting downgrades."""
     return reports.upgrade_funnel(_events(spark, data_dir))
+
+
+# --- single operators over the input tables ---------------------------------------------
+
+def coerce_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log converted to the staging column types (session id as
+    text, lengths truncated to whole seconds)."""
+    return constraints.coerce_to_schema(_events(spark, data_dir), STAGING_EVENTS)
+
+
+def enforce_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog records typed as staging songs, failing on a NULL required id."""
+    typed = constraints.coerce_to_schema(_songs(spark, data_dir), STAGING_SONGS)
+    return constraints.enforce_not_null(typed, STAGING_SONGS.not_null, STAGING_SONGS.name)
+
+
+def epoch_ms_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event time as epoch milliseconds and as its whole UTC second."""
+    return _events(spark, data_dir).select("ts", timeparts.epoch_ms_to_timestamp("ts").alias("start_time"))
+
+
+def join_events_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play events paired with every playable catalog record of the same exact
+    title and artist name, before repeats are removed."""
+    return star.matched_plays(_events(spark, data_dir), _songs(spark, data_dir))
+
+
+def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows without ids: the matched plays with repeats removed."""
+    return _facts(spark, data_dir)
+
+
+def write_bucketed(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Writes the fact into its day-partitioned, song-bucketed, sorted table
+    and returns the stored rows."""
+    wh = warehouse or Warehouse(spark)
+    wh.append(SONGPLAYS, fact_songplays(spark, data_dir))
+    return wh.rows(SONGPLAYS)
+
+
+def write_sorted(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Writes the time dimension range-partitioned and sorted by second and
+    returns the stored rows."""
+    wh = warehouse or Warehouse(spark)
+    wh.append(TIME, dim_time(spark, data_dir))
+    return wh.rows(TIME)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.numeric import whole_units_decimal
 from starmart.spec import TableSpec
 
 
@@ -28,6 +29,18 @@ def enforce_not_null(df: DataFrame, columns: list[str] | tuple[str, ...], table:
     return df.select(*checked)
 
 
+def coerce_to_schema(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Converts columns to the table's declared types, in declared order.
+    Scale-0 decimals are truncated toward zero (a plain cast would round)."""
+    out = []
+    for c, t in spec.columns:
+        if t.startswith("decimal") and t.endswith(",0)"):
+            out.append(whole_units_decimal(F.col(c)).cast(t).alias(c))
+        else:
+            out.append(F.col(c).cast(t).alias(c))
+    return df.select(*out)
+
+
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Casts and orders columns as the table declares and enforces NOT NULL."""
     typed = df.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns])

@@ -45,12 +45,11 @@ def playable_songs(songs: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """Distinct fact rows without ids.
+def matched_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Fact columns of every (play, catalog record) match, repeats kept.
 
-    Plays join the catalog on exact title and artist name.  One play may
-    match several song ids (one row each); plays in the same second collapse.
-    The join strategy is left to the planner: the catalog is broadcast only
+    Plays join the catalog on exact title and artist name; one play may
+    match several song ids (one row each).  The join strategy is left to the planner: the catalog is broadcast only
     when its measured size is under the broadcast threshold, and adaptive
     execution splits skewed join partitions."""
     e = play_events(events).select(
@@ -65,7 +64,13 @@ def fact_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
     )
     s = playable_songs(songs).select("title", "artist_name", "song_id", "artist_id")
     joined = e.join(s, (e["song"] == s["title"]) & (e["artist"] == s["artist_name"]), "inner")
-    return joined.select(*FACT_COLUMNS).distinct()
+    return joined.select(*FACT_COLUMNS)
+
+
+def fact_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Distinct fact rows without ids: ``matched_plays`` with repeats and
+    plays of the same second removed."""
+    return matched_plays(events, songs).distinct()
 
 
 def fact_songplays(events: DataFrame, songs: DataFrame, id_start=0) -> DataFrame:
