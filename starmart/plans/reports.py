@@ -268,7 +268,8 @@ def churned_users(events: DataFrame) -> DataFrame:
     cancels = (
         events.where((F.col("page") == CANCELLATION) & known_user() & F.col("ts").isNotNull())
         .groupBy("user_id")
-        .agg(F.min(F.struct("ts", "level")).alias("_c"))
+        # Earliest time first, then the smallest non-NULL level at that time.
+        .agg(F.min(F.struct("ts", F.col("level").isNull().alias("_no_level"), "level")).alias("_c"))
         .select("user_id", F.col("_c.ts").alias("_cts"), F.col("_c.level").alias("level"))
     )
     before = (
