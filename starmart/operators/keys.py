@@ -25,13 +25,22 @@ def assign_row_ids(
     order_cols: list[str],
     start: int | Column = 0,
     step: int = 1,
+    distinct: bool = False,
 ) -> DataFrame:
     """Adds ``id_col`` = start + step * n for n = 0, 1, 2 ... in
     ``order_cols`` order (NULLs first); repeatable when that order has no
-    ties."""
+    ties.  With ``distinct``, repeated rows are removed first, inside the
+    same range partitions, so de-duplication and numbering share one
+    shuffle."""
     spark = df.sparkSession
     path = scratch_path(df, "ids")
-    df.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols]).write.parquet(path)
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    if distinct:
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        ranged = df.repartitionByRange(n, *order).distinct().sortWithinPartitions(*order)
+    else:
+        ranged = df.orderBy(*order)
+    ranged.write.parquet(path)
     stored = spark.read.parquet(path)
     numbered = stored.select(
         "*",

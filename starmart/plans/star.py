@@ -75,8 +75,8 @@ def fact_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 def fact_songplays(events: DataFrame, songs: DataFrame, id_start=0) -> DataFrame:
     """The song-play fact with a unique, dense ``songplay_id`` from ``id_start``."""
-    rows = fact_rows(events, songs)
-    with_ids = assign_row_ids(rows, "songplay_id", FACT_COLUMNS, start=id_start)
+    rows = matched_plays(events, songs)
+    with_ids = assign_row_ids(rows, "songplay_id", FACT_COLUMNS, start=id_start, distinct=True)
     return with_ids.select(*SONGPLAYS.column_names)
 
 
