@@ -30,8 +30,9 @@ def local_session(app_name: str = "starmart", cores: int = 8, shuffle_partitions
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the
-    context).  Jobs that checkpoint need it; on a cluster it must be on a
-    file system every executor can reach, so no local default is invented."""
+    context).  Jobs that cut lineage need it; on a cluster it must be on a
+    file system every executor can reach, so a local default is only taken
+    in local mode."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -40,6 +41,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if sc.master.startswith("local"):
+        # One machine runs every task, so a fresh local folder is shared.
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "No checkpoint folder: set spark.checkpoint.dir to a shared folder "
         "(for example on HDFS or object storage) before running this job."
