@@ -42,23 +42,28 @@ def assign_row_ids(
         ranged = df.orderBy(*order)
     ranged.write.parquet(path)
     stored = spark.read.parquet(path)
+    # Files are named part-<task>-<uuid>-c<seq>; a task that rolls over to a
+    # new file (maxRecordsPerFile) continues its range in the next <seq>.
+    name = F.col("_metadata.file_name")
     numbered = stored.select(
         "*",
-        F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).cast("bigint").alias("_part"),
+        F.regexp_extract(name, r"^part-(\d+)", 1).cast("bigint").alias("_part"),
+        F.coalesce(F.regexp_extract(name, r"-c(\d+)(\.[^-]*)?$", 1).try_cast("bigint"), F.lit(0)).alias("_seq"),
         F.col("_metadata.row_index").alias("_idx"),
     )
-    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    counts = numbered.groupBy("_part", "_seq").agg(F.count(F.lit(1)).alias("_n"))
     # One row per written file: a window without partitioning is bounded here.
     offsets = counts.select(
         "_part",
+        "_seq",
         F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_n").over(Window.orderBy("_part", "_seq").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_offset"),
     )
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (
-        numbered.join(F.broadcast(offsets), "_part", "inner")
+        numbered.join(F.broadcast(offsets), ["_part", "_seq"], "inner")
         .withColumn(id_col, (start_col + F.lit(step) * (F.col("_offset") + F.col("_idx"))).cast("bigint"))
-        .drop("_part", "_idx", "_offset")
+        .drop("_part", "_seq", "_idx", "_offset")
     )

@@ -24,3 +24,17 @@ def test_fact_ids_unique_dense(spark, sf_small):
     df = jobs.fact_songplays(spark, sf_small)
     ids = sorted(r[0] for r in df.select("songplay_id").collect())
     assert ids == list(range(len(ids)))
+
+
+def test_fact_ids_dense_when_files_roll_over(spark, sf_small):
+    before = spark.conf.get("spark.sql.files.maxRecordsPerFile")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "37")
+    try:
+        df = jobs.fact_songplays(spark, sf_small)
+        rows = sorted((r.songplay_id, tuple(r)[1:]) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxRecordsPerFile", before)
+    assert [i for i, _ in rows] == list(range(len(rows)))
+    ordered = [r for _, r in rows]
+    key = lambda r: tuple((v is not None, v if v is not None else "") for v in r)
+    assert ordered == sorted(ordered, key=key)
