@@ -392,3 +392,8 @@ def write_sorted(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     wh = warehouse or Warehouse(spark)
     wh.append(TIME, dim_time(spark, data_dir))
     return wh.rows(TIME)
+
+
+def hourly_plays_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and listeners per hour of day and user location."""
+    return reports.hourly_plays_by_location(_facts(spark, data_dir))

@@ -368,3 +368,13 @@ def upgrade_funnel(events: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("page") == "Submit Upgrade", F.col("user_id"))).alias("upgrades"),
         F.count_distinct(F.when(F.col("page") == "Submit Downgrade", F.col("user_id"))).alias("downgrades"),
     )
+
+
+def hourly_plays_by_location(fact: DataFrame) -> DataFrame:
+    """Plays and listeners per hour of day (UTC) and user location, for
+    scheduling regional programming."""
+    return (
+        fact.where(F.col("start_time").isNotNull())
+        .groupBy(extract_hour("start_time").alias("hour"), "location")
+        .agg(F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("users"))
+    )
