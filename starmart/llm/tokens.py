@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
@@ -50,7 +51,7 @@ class TextEncoder:
     def _learn(self, words: list[str]) -> None:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum()))
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
         self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
         self.pool = np.concatenate([self.pool, ids])
@@ -60,7 +61,7 @@ class TextEncoder:
             self._forget()
         words = [[x] if UNSURE.search(x) else WORD.findall(x) for x in texts]
         known, n = len(self.codes), sum(map(len, words))
-        codes = np.fromiter((c for x in words for c in map(self.codes.__getitem__, x)), np.int64, n)
+        codes = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(words)), np.int64, n)
         if len(self.codes) > known:
             self._learn(list(self.codes)[known:])
         sizes = self.sizes[codes]
