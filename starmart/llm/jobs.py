@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import packed_ids
+from starmart.llm import line_rules, packed_ids, sharding
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,3 +23,19 @@ def tokenizer_file(name: str) -> str:
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, length and checksum of each document in the packed token files."""
     return packed_ids.token_index(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=2)
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict of the line-by-line cleaning for each document."""
+    found = line_rules.clean_lines(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents shuffled into eight shards with equal numbers of rows."""
+    placed = sharding.shuffle_into_shards(read_table(spark, data_dir, "documents"), ["doc_id"], 8)
+    text = F.coalesce("text", F.lit(""))
+    return placed.select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
