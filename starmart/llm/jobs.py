@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import contamination, line_rules, packed_ids, sharding, shingle_join
+from starmart.llm import contamination, line_rules, packed_ids, packing, sharding, shingle_join
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,3 +53,10 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal and near-equal texts, and its links."""
     return shingle_join.similar_texts(read_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2048 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    packed = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=0, with_ids=False)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

@@ -3,8 +3,8 @@
 Natural text repeats its words, so each distinct word (with the white space
 before it) is encoded once and the ids of a text are put together from
 those of its words.  This equals encoding the whole text for tokenizers
-that never merge across the start of a run of white space, such as
-byte-level and word-end BPE files."""
+that never merge across the start of a run of white space or from letters
+into punctuation, such as byte-level and word-end BPE files."""
 
 from __future__ import annotations
 
@@ -15,7 +15,9 @@ from itertools import chain
 
 import numpy as np
 
-WORD = re.compile(r"\s*\S+|\s+\Z")
+#: A word with the white space before it; marks that follow letters or
+#: digits are apart, so that a word is the same with and without them.
+WORD = re.compile(r"\s*+(?:\w++(?<!_)(?=[.,;:!?])|\S+)|\s+\Z")
 #: White space to Python, but not to the tokenizers library.
 UNSURE = re.compile("[\x1c-\x1f]")
 
@@ -33,7 +35,7 @@ class TextEncoder:
     The table of known words starts anew past ``max_words``, which bounds
     memory and changes no result."""
 
-    def __init__(self, tokenizer_json: str, max_words: int = 300_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         from tokenizers import Tokenizer
 
