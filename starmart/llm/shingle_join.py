@@ -185,7 +185,8 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99
                 sets = [np.unique(x).tobytes() for x in np.split(runs, np.cumsum(counts)[:-1])]
                 yield pa.RecordBatch.from_arrays([batch.column("key").slice(a, b - a), pa.array(sets, pa.binary())], ["key", "runs"])
 
-    wanted = keyed.select("key", "text").join(members.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
+    # Copies are combined before the shuffle, so a text with many is no burden.
+    wanted = keyed.select("key", "text").dropDuplicates(["key"]).join(members.select("key").distinct(), "key", "left_semi")
     sets = wanted.mapInArrow(collect_runs, "key binary, runs binary").join(signed, "key")
     chunks = F.ceil(F.col("n") / CHUNK).cast("int")
     own = F.pmod(F.xxhash64("key"), chunks).cast("int")
