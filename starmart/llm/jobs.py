@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import contamination, line_rules, packed_ids, packing, sharding, shingle_join
+from starmart.llm import contamination, line_rules, line_templates, packed_ids, packing, sharding, shingle_join
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +60,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     packed = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=0, with_ids=False)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that earlier documents have."""
+    found = line_templates.drop_recurring_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_dropped_words", "clean_text")
