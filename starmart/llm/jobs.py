@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import contamination, line_rules, line_templates, packed_ids, packing, sharding, shingle_join
+from starmart.llm import contamination, licences, line_rules, line_templates, packed_ids, packing, quality_score, sharding, shingle_join
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +66,16 @@ def recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that earlier documents have."""
     found = line_templates.drop_recurring_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_words", "n_dropped_words", "clean_text")
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states or quotes."""
+    return licences.find_licences(read_table(spark, data_dir, "documents")).select("doc_id", "licences", "licence_sentences")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document, learnt from four fifths of the labels."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    scored = quality_score.score_quality(docs, labels, "quality", learn=fold != 0, calibrate=fold == 4)
+    return scored.select("doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
