@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import contamination, licences, line_rules, line_templates, packed_ids, packing, quality_score, sharding, shingle_join
+from starmart.llm import contamination, hidden_markov, licences, line_rules, line_templates, packed_ids, packing, quality_score, sharding, shingle_join
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,3 +79,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     scored = quality_score.score_quality(docs, labels, "quality", learn=fold != 0, calibrate=fold == 4)
     return scored.select("doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of each document, learnt from six sevenths of them."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 7
+    return hidden_markov.score_texts(read_table(spark, data_dir, "documents"), fold == 2)
