@@ -162,7 +162,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
     spec = read_tokenizer(tokenizer_path)
 
     def cut(batches):
-        coder, task = encoder(spec), TaskContext.get().partitionId()
+        coder, task = encoder(spec, max_words=1_200_000), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             keys, texts = batch.column("doc_id"), batch.column("text").to_pylist()

@@ -76,9 +76,9 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(tokenizer_json: str) -> TextEncoder:
+def encoder(tokenizer_json: str, max_words: int = 500_000) -> TextEncoder:
     """One encoder per Python worker, kept between tasks."""
-    return TextEncoder(tokenizer_json)
+    return TextEncoder(tokenizer_json, max_words)
 
 
 def in_slices(texts: list[str | None], chars: int = 2_000_000):
