@@ -35,6 +35,9 @@ NOTICES = (
 )
 
 
+ADDED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "clean_text", "base_failed", "kept")
+
+
 def _count_of(text: Column, characters: str) -> Column:
     return F.char_length(text) - F.char_length(F.translate(text, characters, ""))
 
@@ -102,14 +105,19 @@ def clean_lines(docs: DataFrame, min_kept_percent: int = 50, min_words: int = 50
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     bare = lambda s: F.char_length(F.translate(s, BLANKS, ""))
     lines = F.split(text, "\n")
-    counted = docs.withColumns({"_words": words_of(text), "_full": F.filter(lines, lambda x: F.translate(x, BLANKS, "") != ""), "_notice": has_notice(text)}).withColumns({
-        "n_words": F.size("_words").cast("bigint"),
-        "word_chars": bare(text).cast("bigint"),
-        "n_symbols": _count_of(text, SYMBOLS).cast("bigint"),
-        "n_dup_lines": (F.size("_full") - F.size(F.array_distinct("_full"))).cast("bigint"),
-        "n_repeat_words": repeated_words(F.col("_words")).cast("bigint"),
-        "clean_text": F.array_join(F.filter(lines, lambda x: ~line_fails(x, F.col("_notice"))), "\n"),
-    })
+    parsed = docs.withColumns({"_words": words_of(text), "_full": F.filter(lines, lambda x: F.translate(x, BLANKS, "") != ""), "_notice": has_notice(text)})
+    found = F.struct(
+        F.size("_words").cast("bigint").alias("n_words"),
+        bare(text).cast("bigint").alias("word_chars"),
+        _count_of(text, SYMBOLS).cast("bigint").alias("n_symbols"),
+        (F.size("_full") - F.size(F.array_distinct("_full"))).cast("bigint").alias("n_dup_lines"),
+        repeated_words(F.col("_words")).cast("bigint").alias("n_repeat_words"),
+        F.array_join(F.filter(lines, lambda x: ~line_fails(x, F.col("_notice"))), "\n").alias("clean_text"),
+    )
+    # As the output of a generator this is worked out once, also where a
+    # caller filters by it.
+    kept_columns = [f"`{c}`" for c in docs.columns if c not in ADDED]
+    counted = parsed.select(*kept_columns, F.inline(F.array(found)))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     enough = 100 * bare(F.col("clean_text")) >= min_kept_percent * F.col("word_chars")
-    return counted.withColumns({"base_failed": failed, "kept": ~failed & enough}).drop("_words", "_full", "_notice")
+    return counted.withColumns({"base_failed": failed, "kept": ~failed & enough})
