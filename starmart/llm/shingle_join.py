@@ -169,10 +169,11 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99
                     lists = pa.ListArray.from_arrays(pa.array(np.arange(0, found.size + 1, bands), pa.int32()), found.reshape(-1))
                     yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(has + a)), lists], ["key", "bands"])
 
-    # One row for each different text; copies are told apart by count only.
-    signed = materialize(keyed.select("key", "text").mapInArrow(sign, "key binary, bands array<bigint>").dropDuplicates(["key"]), "signatures")
-    met = signed.select("key", F.posexplode("bands").alias("band", "hash"))
-    buckets = met.groupBy("band", "hash").agg(F.count(F.lit(1)).alias("n"), F.sum(F.shiftright(F.xxhash64("key"), 20)).alias("s"), F.bit_xor(F.xxhash64("key")).alias("x")).filter("n > 1")
+    # One row for each different text with words; copies are told apart by count only.
+    signed = keyed.select("key", "text").mapInArrow(sign, "key binary, bands array<bigint>").dropDuplicates(["key"])
+    signed = materialize(signed.withColumn("id", F.monotonically_increasing_id()), "signatures")
+    met = signed.select("id", F.posexplode("bands").alias("band", "hash"))
+    buckets = met.groupBy("band", "hash").agg(F.count(F.lit(1)).alias("n"), F.sum(F.shiftright(F.xxhash64("id"), 20)).alias("s"), F.bit_xor(F.xxhash64("id")).alias("x")).filter("n > 1")
     # Buckets of the same texts: the first band's is enough.
     buckets = buckets.groupBy("n", "s", "x").agg(F.min(F.struct("band", "hash")).alias("b")).select("n", "b.*")
     members = materialize(met.join(buckets, ["band", "hash"]), "buckets")
@@ -183,46 +184,43 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99
             for a, b in in_slices(texts, 500_000):
                 runs, counts = shingles(texts[a:b])
                 sets = [np.unique(x).tobytes() for x in np.split(runs, np.cumsum(counts)[:-1])]
-                yield pa.RecordBatch.from_arrays([batch.column("key").slice(a, b - a), pa.array(sets, pa.binary())], ["key", "runs"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(a, b - a) for c in ("id", "bands")), pa.array(sets, pa.binary())], ["id", "bands", "runs"])
 
     # Copies are combined before the shuffle, so a text with many is no burden.
-    wanted = keyed.select("key", "text").dropDuplicates(["key"]).join(members.select("key").distinct(), "key", "left_semi")
-    sets = wanted.mapInArrow(collect_runs, "key binary, runs binary").join(signed, "key")
+    wanted = signed.join(members.select("id").distinct(), "id")
+    sets = keyed.select("key", "text").dropDuplicates(["key"]).join(wanted, "key").select("id", "text", "bands").mapInArrow(collect_runs, "id bigint, bands array<bigint>, runs binary")
     chunks = F.ceil(F.col("n") / CHUNK).cast("int")
-    own = F.pmod(F.xxhash64("key"), chunks).cast("int")
-    units = members.select("band", "hash", "key", own.alias("own"), F.explode(F.sequence(F.lit(0), chunks - 1)).alias("other"))
-    units = units.select("band", "hash", "key", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    own = F.pmod(F.xxhash64("id"), chunks).cast("int")
+    units = members.select("band", "hash", "id", own.alias("own"), F.explode(F.sequence(F.lit(0), chunks - 1)).alias("other"))
+    units = units.select("band", "hash", "id", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
     def compare(unit: pa.Table) -> pa.Table:
-        keys = unit.column("key").to_pylist()
-        own, low, high = (unit.column(c).to_numpy() for c in ("own", "low", "high"))
+        ids, own, low, high = (unit.column(c).to_numpy() for c in ("id", "own", "low", "high"))
         left, right = np.flatnonzero(own == low[0]), np.flatnonzero(own == high[0])
-        values = np.array(unit.column("bands").to_pylist(), np.int64)
-        runs = [np.frombuffer(x, np.uint64) for x in unit.column("runs").to_pylist()]
-        links = np.zeros(len(keys), np.int64)
-        if not len(left) or not len(right):
-            return _found(keys, links, np.arange(len(keys)))
-        alike = linked(runs, values, unit.column("band")[0].as_py(), left, right, similarity)
-        if low[0] == high[0]:
-            np.fill_diagonal(alike, False)
-            links[left] = alike.sum(axis=1)
-        else:
-            links[left], links[right] = alike.sum(axis=1), alike.sum(axis=0)
-        return _found(keys, links, local_groups(alike, left, right, len(keys)))
-
-    found = units.join(sets, "key").groupBy("band", "hash", "low", "high").applyInArrow(compare, "key binary, links bigint, least binary")
+        links, group = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        if len(left) and len(right):
+            runs = [np.frombuffer(x, np.uint64) for x in unit.column("runs").to_pylist()]
+            alike = linked(runs, np.array(unit.column("bands").to_pylist(), np.int64), unit.column("band")[0].as_py(), left, right, similarity)
+            if low[0] == high[0]:
+                np.fill_diagonal(alike, False)
+                links[left] = alike.sum(axis=1)
+            else:
+                links[left], links[right] = alike.sum(axis=1), alike.sum(axis=0)
+            group = local_groups(alike, left, right, len(ids))
+        return pa.table({"id": ids, "links": links, "least": ids[group]})
+
+    found = units.join(sets, "id").groupBy("band", "hash", "low", "high").applyInArrow(compare, "id bigint, links bigint, least bigint")
     found = materialize(found, "links")
-    links = found.groupBy("key").agg(F.sum("links").alias("n_links"))
-    groups = connected(found.select(F.col("key").alias("a"), F.col("least").alias("b")))
+    links = found.groupBy("id").agg(F.sum("links").alias("n_links"))
+    groups = connected(found.select(F.col("id").alias("a"), F.col("least").alias("b")))
 
     copies = keyed.select("doc_id", "key").groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"))
-    texts = copies.join(links, "key", "left").join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("least", F.coalesce("least", "key"))
+    grouped = signed.select("key", "id").join(links, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    texts = copies.join(grouped.select("key", "n_links", F.coalesce("least", "id").alias("group")), "key", "left")
     texts = materialize(texts, "texts")
-    classes = texts.groupBy("least").agg(F.min("first").alias("class_id"))
-    texts = texts.join(classes, "least").select("key", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), (F.col("n") - 1).alias("n_copies"))
+    classes = texts.filter("group is not null").groupBy("group").agg(F.min("first").alias("class_id"))
+    texts = texts.join(classes, "group", "left").select(
+        "key", F.when(F.col("group").isNull(), F.col("first")).otherwise(F.col("class_id")).alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), (F.col("n") - 1).alias("n_copies"),
+    )
     return keyed.select("doc_id", "key").join(texts, "key").drop("key")
-
-
-def _found(keys: list[bytes], links: np.ndarray, group: np.ndarray) -> pa.Table:
-    # the smallest position need not be the smallest key; any one ties a group
-    return pa.table({"key": pa.array(keys, pa.binary()), "links": links, "least": pa.array([keys[i] for i in group], pa.binary())})
