@@ -13,7 +13,10 @@ over segment borders exactly, however long a text is."""
 
 from __future__ import annotations
 
+from array import array
+from collections import Counter
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +51,7 @@ def count_words(docs: DataFrame, most: int = 200_000) -> DataFrame:
     """word (a 64-bit hash), ending and n for all words of ``text``."""
 
     def count(batches):
-        seen: dict[bytes, int] = {}
+        seen = Counter()
 
         def flush():
             return pa.RecordBatch.from_arrays(
@@ -56,9 +59,6 @@ def count_words(docs: DataFrame, most: int = 200_000) -> DataFrame:
                 ["word", "ending", "n"],
             )
 
-        from collections import Counter
-
-        seen = Counter()
         for batch in batches:
             for text in batch.column("text"):
                 seen.update(words_of(text.as_py()))
@@ -76,7 +76,7 @@ class _Known(dict):
 
     def __init__(self, frequent: dict[int, int]):
         super().__init__()
-        self.frequent, self.classes, self.words = frequent, [], []
+        self.frequent, self.classes, self.words = frequent, array("q"), array("q")
 
     def __missing__(self, word: bytes) -> int:
         code = self[word] = len(self)
@@ -131,15 +131,20 @@ class Segments:
         natural logarithm of each text's likelihood."""
         n, k = self.classes.shape[0], len(model.start)
         effect = np.tile(np.eye(k, dtype=np.float32), (n, 1, 1))
-        scale = np.zeros(n)
-        follow, emit = model.follow.astype(np.float32), model.emit.astype(np.float32)
+        # Emissions are taken as shares of each class's largest, so products
+        # stay near 1 and need scaling now and then only.
+        top = model.emit.max(axis=1)
+        inside = np.arange(SEGMENT) < self.length[:, None]
+        scale = np.where(inside, np.log(top)[self.classes], 0).sum(axis=1)
+        follow, emit = model.follow.astype(np.float32), (model.emit / top[:, None]).astype(np.float32)
         for t in range(self.steps):
             m = self.at_least[t]
-            now = (effect[:m] * emit[self.classes[:m, t]][:, None, :]).reshape(-1, k) @ follow
-            now = now.reshape(m, k, k)
-            most = now.max(axis=(1, 2))
-            effect[:m] = now / most[:, None, None]
-            scale[:m] += np.log(most)
+            now = effect[:m] * emit[self.classes[:m, t]][:, None, :]
+            np.matmul(now.reshape(-1, k), follow, out=effect[:m].reshape(-1, k))
+            if t % 4 == 3 or t == self.steps - 1:
+                most = effect.max(axis=(1, 2))
+                effect /= most[:, None, None]
+                scale += np.log(most)
         before = np.zeros((n, k), np.float32)
         state = np.tile(model.start, (len(self.texts[0]) if self.texts else 0, 1))
         likelihood = np.zeros(len(state))
@@ -189,7 +194,7 @@ class Segments:
         return [first, *followers, *emitted]
 
 
-def _texts(batch: pa.RecordBatch, tokens: int = 200_000):
+def _texts(batch: pa.RecordBatch, tokens: int = 50_000):
     """Classes and sizes of some texts at a time."""
     sizes = batch.column("n_tokens").to_numpy()
     ends = np.cumsum(sizes)
@@ -266,12 +271,12 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = 8, rounds: int
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for a, b in in_slices(texts):
-                if len(known) > 500_000:
+                if len(known) > 300_000:
                     known = _Known(frequent_words)
                 words = [words_of(x) for x in texts[a:b]]
                 lengths = np.fromiter(map(len, words), np.int64, len(words))
-                codes = np.fromiter((c for w in words for c in map(known.__getitem__, w)), np.int64, int(lengths.sum()))
-                kind, word = np.array(known.classes, np.int64)[codes], np.array(known.words, np.int64)[codes]
+                codes = np.fromiter(map(known.__getitem__, chain.from_iterable(words)), np.int64, int(lengths.sum()))
+                kind, word = np.frombuffer(known.classes, np.int64)[codes], np.frombuffer(known.words, np.int64)[codes]
                 text = np.repeat(np.arange(b - a), lengths)
                 rare = kind >= own
                 weigh = lambda x: np.bincount(text, x, b - a)
