@@ -30,11 +30,10 @@ def epoch_seconds(ts_ms: Column | str) -> Column:
 def epoch_ms_to_timestamp(ts_ms: Column | str) -> Column:
     """Epoch milliseconds to a whole-second ``timestamp_ntz`` (UTC wall clock).
 
-    1970-01-01 00:00:00 plus floor(ts / 1000) seconds; NULL stays NULL."""
-    secs = epoch_seconds(ts_ms).cast("bigint")
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(0), secs.cast("decimal(18,6)")
-    )
+    1970-01-01 00:00:00 plus floor(ts / 1000) seconds; NULL stays NULL, and
+    so does a time beyond what a timestamp can hold (some 290,000 years)."""
+    second = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(1))
+    return F.try_add(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.try_multiply(second, epoch_seconds(ts_ms)))
 
 
 def utc_date(ts_ms: Column | str) -> Column:
@@ -74,4 +73,4 @@ def weekday_name(t: Column | str) -> Column:
 
 def format_second(t: Column | str) -> Column:
     """A timestamp as 'yyyy-MM-dd HH:mm:ss' text."""
-    return F.date_format(_col(t), "yyyy-MM-dd HH:mm:ss")
+    return _col(t).cast("string")  # date_format would read it in the session's time zone

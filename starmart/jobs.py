@@ -78,7 +78,7 @@ def quarantine_bad_event_lines(spark: SparkSession, data_dir: str, warehouse: Wa
     lines, paths, _ = _raw_inputs(spark, data_dir)
     bad = event_source.quarantine_event_lines(lines, paths)
     wh = warehouse or Warehouse(spark)
-    wh.append_rows(pipeline.EVENT_REJECTS, bad)
+    wh.replace_rows(pipeline.EVENT_REJECTS, bad)
     return wh.table(pipeline.EVENT_REJECTS)
 
 
@@ -86,7 +86,7 @@ def quarantine_bad_song_files(spark: SparkSession, data_dir: str, warehouse: War
     """Rejected song files with their reason, also stored as a side table."""
     bad = song_source.quarantine_song_files(read_table(spark, data_dir, "song_files"))
     wh = warehouse or Warehouse(spark)
-    wh.append_rows("song_file_rejects", bad)
+    wh.replace_rows("song_file_rejects", bad)
     return wh.table("song_file_rejects")
 
 

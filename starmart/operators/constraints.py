@@ -47,13 +47,6 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     return enforce_not_null(typed, spec.not_null, spec.name)
 
 
-def key_text(df: DataFrame, key: str):
-    dtype = df.schema[key].dataType.typeName()
-    if dtype.startswith("timestamp"):
-        return F.date_format(F.col(key), "yyyy-MM-dd HH:mm:ss")
-    return F.col(key).cast("string")
-
-
 def primary_key_audit(tables: dict[str, DataFrame], keys: dict[str, str]) -> DataFrame:
     """(table_name, key_value, row_count) for every declared key value held by
     more than one row, and one row per table with NULL keys.
@@ -63,7 +56,7 @@ def primary_key_audit(tables: dict[str, DataFrame], keys: dict[str, str]) -> Dat
     parts = []
     for name, df in tables.items():
         key = keys[name]
-        counted = df.groupBy(key_text(df, key).alias("key_value")).agg(F.count(F.lit(1)).alias("row_count"))
+        counted = df.groupBy(F.col(key).cast("string").alias("key_value")).agg(F.count(F.lit(1)).alias("row_count"))
         parts.append(
             counted.where((F.col("row_count") > 1) | F.col("key_value").isNull()).select(
                 F.lit(name).alias("table_name"), "key_value", "row_count"

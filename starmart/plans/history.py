@@ -23,6 +23,12 @@ from starmart.spec import TableSpec
 def users_current(events: DataFrame) -> DataFrame:
     """One row per user from the user's latest event (ties: greatest level,
     first name, last name, gender; NULLs lowest), with first and last seen."""
+    return latest_users(events).drop("last_ts")
+
+
+def latest_users(events: DataFrame) -> DataFrame:
+    """``users_current`` with the millisecond of the latest event, which tells
+    two events of one second apart."""
     latest = (
         events.where(known_user() & F.col("ts").isNotNull())
         .groupBy("user_id")
@@ -39,13 +45,14 @@ def users_current(events: DataFrame) -> DataFrame:
         F.col("_l.level").alias("level"),
         epoch_ms_to_timestamp("_first").alias("first_seen"),
         epoch_ms_to_timestamp(F.col("_l.ts")).alias("last_seen"),
+        F.col("_l.ts").alias("last_ts"),
     )
 
 
 USERS_CURRENT = TableSpec(
     name="users_current",
     columns=(("user_id", "string"), ("first_name", "string"), ("last_name", "string"), ("gender", "string"),
-             ("level", "string"), ("first_seen", "timestamp_ntz"), ("last_seen", "timestamp_ntz")),
+             ("level", "string"), ("first_seen", "timestamp_ntz"), ("last_seen", "timestamp_ntz"), ("last_ts", "bigint")),
     not_null=("user_id",),
     primary_key="user_id",
     sort_by=("user_id",),
@@ -57,20 +64,20 @@ def upsert_users_current(wh: Warehouse, events: DataFrame) -> DataFrame:
     user's row is replaced when the new events are later, first_seen keeps
     the earliest.  The merged rows are checkpointed before the table is
     rewritten, since they read the table."""
-    incoming = users_current(events)
+    incoming = latest_users(events)
     if not wh.exists(USERS_CURRENT.name):
         wh.overwrite(USERS_CURRENT, incoming)
-        return wh.table(USERS_CURRENT.name)
+        return wh.table(USERS_CURRENT.name).drop("last_ts")
     stored = wh.table(USERS_CURRENT.name)
     both = stored.unionByName(incoming)
     merged = both.groupBy("user_id").agg(
-        F.max(F.struct("last_seen", "level", "first_name", "last_name", "gender")).alias("_l"),
+        F.max(F.struct("last_ts", "level", "first_name", "last_name", "gender", "last_seen")).alias("_l"),
         F.min("first_seen").alias("first_seen"),
     ).select(
-        "user_id", "_l.first_name", "_l.last_name", "_l.gender", "_l.level", "first_seen", F.col("_l.last_seen").alias("last_seen")
+        "user_id", "_l.first_name", "_l.last_name", "_l.gender", "_l.level", "first_seen", "_l.last_seen", "_l.last_ts"
     )
     wh.overwrite(USERS_CURRENT, materialize(merged, "users-current"))
-    return wh.table(USERS_CURRENT.name)
+    return wh.table(USERS_CURRENT.name).drop("last_ts")
 
 
 def level_periods(events: DataFrame) -> DataFrame:

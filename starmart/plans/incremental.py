@@ -21,16 +21,13 @@ from starmart.functions import whole_units_decimal
 from starmart.operators.keys import assign_row_ids
 from starmart.operators.materialize import materialize
 from starmart.plans import star
-from starmart.plans.pipeline import next_songplay_id
+from starmart.plans.pipeline import LOAD_STATE, next_songplay_id
 from starmart.sources import events as event_source
 from starmart.sources import songs as song_source
-from starmart.sources.tables import Warehouse, insert_replacing_partitions
+from starmart.sources.tables import Warehouse, replace_partition
 from starmart.spec import SONGPLAYS, SONGS, STAGING_EVENTS
 
-JOURNAL = "event_loads"
-APPLIED = "applied_files"
-STAGED = "staging_event_loads"
-REJECTS = "event_line_rejects"
+JOURNAL, APPLIED, STAGED, REJECTS = LOAD_STATE
 
 
 def _ensure_tables(wh: Warehouse, with_fact: bool = True) -> None:
@@ -52,7 +49,7 @@ def _ensure_tables(wh: Warehouse, with_fact: bool = True) -> None:
 def seed_state(wh: Warehouse, staged_events: DataFrame, songplays: DataFrame) -> None:
     """Stores events already staged and their facts as the starting state."""
     _ensure_tables(wh, with_fact=False)
-    insert_replacing_partitions(staged_events.select(*STAGING_EVENTS.column_names, F.lit("initial").alias("load_id")), wh.name(STAGED))
+    replace_partition(staged_events.select(*STAGING_EVENTS.column_names), wh.name(STAGED), load_id="initial")
     wh.append(SONGPLAYS, songplays)
 
 
@@ -64,21 +61,14 @@ def staging_events(wh: Warehouse) -> DataFrame:
 def new_facts(wh: Warehouse, events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Facts of ``events`` that no stored fact already holds.
 
-    Stored facts are first narrowed to the new facts' time span (pushed to
-    the Parquet scan, where sorted files keep min/max statistics tight), then
-    semi-joined with the new fact keys, which is the small side."""
+    Only stored facts of the same days are read; they are semi-joined with
+    the new fact keys, which is the small side."""
     candidates = materialize(star.fact_rows(events, catalog), "new-facts")
-    span = candidates.agg(F.min("start_time").alias("lo"), F.max("start_time").alias("hi")).first()
     stored = wh.table(SONGPLAYS.name)
+    # Whole partitions are left unread by naming the days, of which there are few.
     day = F.col(SONGPLAYS.date_partition[0])
-    if span["lo"] is not None:
-        # The day bounds prune whole partitions before any file is opened.
-        stored = stored.where(
-            (day.isNull() & F.col("start_time").isNull())
-            | (day.between(span["lo"].date(), span["hi"].date()) & F.col("start_time").between(span["lo"], span["hi"]))
-        )
-    else:
-        stored = stored.where(day.isNull() & F.col("start_time").isNull())
+    days = [r[0] for r in candidates.select(F.to_date("start_time")).distinct().collect()]
+    stored = stored.where(day.isin([d for d in days if d is not None]) | (day.isNull() & F.lit(None in days)))
     stored = stored.select(*star.FACT_COLUMNS)
     keys = star.FACT_COLUMNS
 
@@ -98,8 +88,8 @@ def _apply_load(wh: Warehouse, load_id: str, lines: DataFrame, jsonpaths: DataFr
     paths = wh.table(JOURNAL).where(F.col("load_id") == load_id).select("path")
     mine = lines.join(paths, "path", "left_semi")
     parsed = materialize(event_source.parse_event_lines(mine, jsonpaths), "incremental-lines")
-    insert_replacing_partitions(event_source.good_event_rows(parsed).withColumn("load_id", F.lit(load_id)), wh.name(STAGED))
-    insert_replacing_partitions(event_source.bad_event_lines(parsed).withColumn("load_id", F.lit(load_id)), wh.name(REJECTS))
+    replace_partition(event_source.good_event_rows(parsed), wh.name(STAGED), load_id=load_id)
+    replace_partition(event_source.bad_event_lines(parsed), wh.name(REJECTS), load_id=load_id)
     fresh = new_facts(wh, event_source.good_event_rows(parsed), catalog)
     start = next_songplay_id(wh)
     wh.append(SONGPLAYS, assign_row_ids(fresh, "songplay_id", star.FACT_COLUMNS, start=start))

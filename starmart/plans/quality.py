@@ -145,7 +145,8 @@ def late_log_lines(lines: DataFrame) -> DataFrame:
     record, ok = parse_single_object(F.col("line"))
     ts_kind = F.schema_of_variant(F.variant_get(record, "$.ts", "variant"))
     ts = F.when(ok & ts_kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(record, "$.ts", "bigint"))
-    file_day = F.to_date(F.regexp_extract("path", r"(\d{4}-\d{2}-\d{2})", 1))
+    # Folders may be dated too; a file without a date has no late lines.
+    file_day = F.regexp_extract("path", r"(\d{4}-\d{2}-\d{2})[^/]*$", 1).try_cast("date")
     parsed = lines.select("path", file_day.alias("file_day"), ts.alias("ts")).where(F.col("ts").isNotNull())
     lag = F.datediff("file_day", utc_date("ts"))
     return (

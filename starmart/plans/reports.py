@@ -187,7 +187,7 @@ def page_activity(events: DataFrame) -> DataFrame:
 
 
 def active_listeners_per_minute(events: DataFrame) -> DataFrame:
-    minute = F.date_trunc("minute", epoch_ms_to_timestamp("ts")).cast("timestamp_ntz")
+    minute = epoch_ms_to_timestamp(F.col("ts") - F.pmod("ts", F.lit(60_000)))
     return (
         events.where((F.col("page") == PLAY) & F.col("ts").isNotNull() & known_user())
         .groupBy(minute.alias("minute"))
@@ -246,7 +246,7 @@ def weekly_retention(events: DataFrame) -> DataFrame:
     are active in each later week."""
     user_weeks = (
         events.where(F.col("ts").isNotNull() & known_user())
-        .select("user_id", F.date_trunc("week", epoch_ms_to_timestamp("ts")).cast("date").alias("week"))
+        .select("user_id", F.trunc(utc_date("ts"), "week").alias("week"))
         .distinct()
     )
     cohorts = user_weeks.groupBy("user_id").agg(F.min("week").alias("cohort"))
@@ -262,6 +262,18 @@ def weekly_retention(events: DataFrame) -> DataFrame:
     )
 
 
+CUT_OFF_PARTS = 16
+
+
+def with_cut_off(rows: DataFrame, cut_offs: DataFrame, how: str) -> DataFrame:
+    """Event rows with their user's row of ``cut_offs``.  A user's events are
+    dealt over several parts for the join, so that it is followed by partial
+    sums and a user with very many events does not end up in one task."""
+    part = F.pmod(F.xxhash64("ts", "page"), F.lit(CUT_OFF_PARTS))
+    copies = cut_offs.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(CUT_OFF_PARTS - 1).cast("bigint"))))
+    return rows.withColumn("_part", part).join(copies, ["user_id", "_part"], how).drop("_part")
+
+
 def churned_users(events: DataFrame) -> DataFrame:
     """Cancelling users with the time and level of their earliest
     cancellation, plays before it and active days before it."""
@@ -273,9 +285,7 @@ def churned_users(events: DataFrame) -> DataFrame:
         .select("user_id", F.col("_c.ts").alias("_cts"), F.col("_c.level").alias("level"))
     )
     before = (
-        events.where(F.col("ts").isNotNull())
-        .select("user_id", "ts", "page")
-        .join(cancels.select("user_id", "_cts"), "user_id", "inner")
+        with_cut_off(events.where(F.col("ts").isNotNull()).select("user_id", "ts", "page"), cancels.select("user_id", "_cts"), "inner")
         .where(F.col("ts") < F.col("_cts"))
         .groupBy("user_id")
         .agg(
@@ -295,17 +305,15 @@ def churned_users(events: DataFrame) -> DataFrame:
 def churn_features(events: DataFrame) -> DataFrame:
     """Per-user behaviour before the earliest cancellation, with the label."""
     users = events.where(known_user())
-    label = users.groupBy("user_id").agg(
-        F.max(F.when(F.col("page") == CANCELLATION, 1).otherwise(0)).cast("int").alias("label"),
-        F.min(F.when((F.col("page") == CANCELLATION) & F.col("ts").isNotNull(), F.col("ts"))).alias("_cut"),
-    )
-    rows = users.select("user_id", "ts", "page", "session_id", "level").join(label, "user_id", "inner")
+    cancelled = users.where(F.col("page") == CANCELLATION).groupBy("user_id").agg(F.min("ts").alias("_cut"))
+    rows = with_cut_off(users.select("user_id", "ts", "page", "session_id", "level"), cancelled, "left")
     q = F.col("ts").isNotNull() & (F.col("_cut").isNull() | (F.col("ts") < F.col("_cut")))
 
     def n(cond):
         return F.count(F.when(q & cond, 1))
 
-    return rows.groupBy("user_id", "label").agg(
+    return rows.groupBy("user_id").agg(
+        F.max(F.when(F.col("page") == CANCELLATION, 1).otherwise(0)).cast("int").alias("label"),
         F.count(F.when(q, 1)).alias("events"),
         n(F.col("page") == PLAY).alias("plays"),
         n(F.col("page") == "Thumbs Up").alias("thumbs_up"),
@@ -324,10 +332,11 @@ def unmatched_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
     lower-casing and trimming."""
     catalog = songs.where((F.col("duration") >= 1) & ~F.isnan(F.col("duration").cast("double")))
     exact = catalog.select(F.col("title").alias("song"), F.col("artist_name").alias("artist")).distinct()
-    plays = events.where(F.col("page") == PLAY)
-    unmatched = plays.join(exact, ["song", "artist"], "left_anti").groupBy("song", "artist").agg(
+    # Counted before the join, so a much played song is one row there.
+    counted = events.where(F.col("page") == PLAY).groupBy("song", "artist").agg(
         F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("users")
     )
+    unmatched = counted.join(exact, ["song", "artist"], "left_anti")
     loose = catalog.select(
         F.lower(F.trim("title")).alias("_s"), F.lower(F.trim("artist_name")).alias("_a")
     ).distinct().withColumn("ci_match", F.lit(True))

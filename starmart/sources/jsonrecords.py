@@ -155,26 +155,33 @@ def is_object(v: Column, path: str = "$") -> Column:
 def parse_single_object(text: Column) -> tuple[Column, Column]:
     """(record, ok): the VARIANT of a text holding exactly one JSON object.
 
-    The text is parsed inside brackets so that a second value after the first
-    object makes the parse fail rather than being dropped silently."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    The text is parsed as the first element of an array whose second is the
+    text's length: anything after the object, which the parser alone would
+    drop silently, moves or hides that second element."""
+    length = F.char_length(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), length.cast("string"), F.lit("]")))
     record = F.variant_get(wrapped, "$[0]", "variant")
-    single = F.variant_get(wrapped, "$[1]", "variant").isNull()
-    ok = wrapped.isNotNull() & is_object(wrapped, "$[0]") & single
+    whole = (F.try_variant_get(wrapped, "$[1]", "int") == length) & F.variant_get(wrapped, "$[2]", "variant").isNull()
+    ok = wrapped.isNotNull() & is_object(wrapped, "$[0]") & whole
     return record, F.coalesce(ok, F.lit(False))
 
 
+#: Text up to the end of an object that another one follows; braces within
+#: strings don't count.
+BETWEEN_OBJECTS = r'\G((?:[^"}]++|"(?:[^"\\]|\\.)*+"|\}(?!\s*\{))*+\})\s*(?=\{)'
+
+
 def parse_object_sequence(text: Column) -> Column:
     """An ``array<variant>`` of the JSON objects in a text holding one or more
     complete objects separated by white space, or NULL when it is not that."""
-    direct = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    joined = F.try_parse_json(
-        F.concat(F.lit("["), F.regexp_replace(text, r"\}\s*\{", "},{"), F.lit("]"))
-    )
-    parsed = F.coalesce(direct, joined)
+    length, gaps = F.char_length(text), F.regexp_count(text, F.lit(BETWEEN_OBJECTS))
+    joined = F.regexp_replace(text, BETWEEN_OBJECTS, "$1,")
+    parsed = F.try_parse_json(F.concat(F.lit("["), joined, F.lit(","), length.cast("string"), F.lit("]")))
     items = F.try_variant_get(parsed, "$", "array<variant>")
-    all_objects = F.forall(items, lambda v: is_object(v))
-    return F.when((F.size(items) > 0) & all_objects, items)
+    # One object more than gaps between them, then the length and nothing else.
+    whole = (F.size(items) == gaps + 2) & (F.try_variant_get(F.get(items, gaps + 1), "$", "int") == length)
+    objects = F.slice(items, F.lit(1), gaps + 1)
+    return F.when(whole & F.forall(objects, lambda v: is_object(v)), objects)
 
 
 def with_parsed(df: DataFrame, text_col: str, columns: list[JsonColumn], guard: bool = True) -> DataFrame:

@@ -19,32 +19,24 @@ from starmart.operators.constraints import conform
 from starmart.spec import TableSpec
 
 
-def insert_replacing_partitions(df: DataFrame, table: str) -> None:
-    """INSERT OVERWRITE that replaces only the partitions present in ``df``.
-
-    The session's overwrite mode is switched to dynamic for this write only."""
-    conf = df.sparkSession.conf
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = conf.get(key)
-    conf.set(key, "dynamic")
-    try:
-        df.write.insertInto(table, overwrite=True)
-    finally:
-        conf.set(key, before)
+def replace_partition(df: DataFrame, table: str, **partition: str | int) -> None:
+    """Makes ``df`` the rows of one partition, named in full; others are not
+    touched, whatever the session's overwrite mode or other running writes."""
+    named = ", ".join(f"`{c}` = {v!r}" for c, v in partition.items())
+    df.sparkSession.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({named}) SELECT * FROM {{rows}}", rows=df)
 
 
 class Warehouse:
     """One database of the session catalog that holds the seven tables."""
 
     def __init__(self, spark: SparkSession, database: str | None = None, location: str | None = None,
-                 buckets: int | None = None, bucket_split: int = 4,
-                 bucket_bytes: int = 512 * 1024 * 1024, max_buckets: int = 4096):
+                 buckets: int = 4):
+        """``buckets`` cuts each day of the fact by song; a bucket is written as
+        as many files as its size asks for.  The default suits days of some
+        gigabytes.  It holds when the table is created, not afterwards."""
         self.spark = spark
         self.database = database or f"starmart_{uuid.uuid4().hex[:12]}"
         self.buckets = buckets
-        self.bucket_split = bucket_split
-        self.bucket_bytes = bucket_bytes
-        self.max_buckets = max_buckets
         where = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{where}")
 
@@ -67,22 +59,16 @@ class Warehouse:
 
     # --- schema reset ---------------------------------------------------------
 
-    def bucket_count(self, spec: TableSpec, df: DataFrame | None = None) -> int:
+    def bucket_count(self, spec: TableSpec) -> int:
         """Buckets of a bucketed table: as stored when the table exists, else
-        the configured number, else sized from the first rows written so a
-        bucket holds about ``bucket_bytes`` (Spark's size estimate)."""
+        the configured number."""
         if self.exists(spec.name):
             for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(spec.name)}").collect():
                 if row.col_name == "Num Buckets":
                     return int(row.data_type)
-        if self.buckets:
-            return self.buckets
-        if df is None:
-            return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-        return max(1, min(self.max_buckets, -(-size // self.bucket_bytes)))
-
-    def create_table(self, spec: TableSpec, df: DataFrame | None = None) -> None:
+        return self.buckets
+
+    def create_table(self, spec: TableSpec) -> None:
         """CREATE TABLE IF NOT EXISTS with the declared columns and layout."""
         layout, ddl = "", spec.ddl()
         if spec.date_partition:
@@ -90,7 +76,7 @@ class Warehouse:
             layout += f" PARTITIONED BY ({spec.date_partition[0]})"
         if spec.bucket_by:
             sort = f" SORTED BY ({', '.join(spec.sort_by)})" if spec.sort_by else ""
-            layout += f" CLUSTERED BY ({spec.bucket_by}){sort} INTO {self.bucket_count(spec, df)} BUCKETS"
+            layout += f" CLUSTERED BY ({spec.bucket_by}){sort} INTO {self.bucket_count(spec)} BUCKETS"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({ddl}) USING parquet{layout}")
 
     def drop_table(self, spec: TableSpec) -> None:
@@ -109,25 +95,18 @@ class Warehouse:
     def laid_out(self, spec: TableSpec, df: DataFrame) -> DataFrame:
         """Rows arranged for the table's layout before the write.
 
-        Date-partitioned tables get their date column.  Bucketed tables: each
-        (day, bucket)'s rows are spread over ``bucket_split`` tasks by a hash
-        of the row, and the tasks are range-partitioned on (day, bucket,
-        split), so every task writes one or two files and a hot song does not
-        land in a single task.  Sorted tables: a distributed sort on the key."""
+        Date-partitioned tables get their date column.  Bucketed tables: the
+        rows of a day and bucket are brought together, and Spark splits or
+        joins these groups to tasks of like size, so a hot song or day is
+        written by several; the write sorts each file.  Sorted tables: a
+        distributed sort on the key."""
         if spec.date_partition:
             part, source = spec.date_partition
             df = df.withColumn(part, F.to_date(F.col(source)))
         if spec.bucket_by:
-            n, k = self.bucket_count(spec), self.bucket_split
-            bucket = F.pmod(F.hash(F.col(spec.bucket_by)), F.lit(n))
-            split = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(k))
-            ranges = [F.col(spec.date_partition[0]).asc_nulls_first()] if spec.date_partition else []
-            return (
-                df.withColumn("_slot", bucket * k + split)
-                .repartitionByRange(n * k, *ranges, F.col("_slot"))
-                .drop("_slot")
-                .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in spec.sort_by])
-            )
+            bucket = F.pmod(F.hash(F.col(spec.bucket_by)), F.lit(self.bucket_count(spec)))
+            days = [F.col(spec.date_partition[0])] if spec.date_partition else []
+            return df.withColumn("_bucket", bucket).hint("rebalance", *days, F.col("_bucket")).drop("_bucket")
         if spec.sort_by:
             return df.orderBy(*[F.col(c).asc_nulls_first() for c in spec.sort_by])
         return df
@@ -135,14 +114,14 @@ class Warehouse:
     def append(self, spec: TableSpec, df: DataFrame) -> None:
         """INSERT INTO: columns by position as declared, NOT NULL enforced."""
         typed = conform(df, spec)
-        self.create_table(spec, typed)
+        self.create_table(spec)
         self.laid_out(spec, typed).write.insertInto(self.name(spec.name))
 
     def overwrite(self, spec: TableSpec, df: DataFrame) -> None:
         """Replaces the table's rows.  ``df`` must not read the same table;
         checkpoint it first when it does."""
         typed = conform(df, spec)
-        self.create_table(spec, typed)
+        self.create_table(spec)
         self.laid_out(spec, typed).write.insertInto(self.name(spec.name), overwrite=True)
 
     def append_rows(self, table: str, df: DataFrame) -> None:
@@ -153,5 +132,9 @@ class Warehouse:
         else:
             df.write.format("parquet").saveAsTable(self.name(table))
 
+    def replace_rows(self, table: str, df: DataFrame) -> None:
+        """Makes ``df`` the rows of a plain side table."""
+        df.write.format("parquet").mode("overwrite").saveAsTable(self.name(table))
+
     def row_count(self, table: str):
         return self.table(table).count()

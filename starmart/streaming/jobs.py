@@ -47,15 +47,15 @@ def start_event_ingest(wh: Warehouse, landing: str, jsonpaths: DataFrame, checkp
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch(wh, STAGED, good_rows(batch), batch_id)
-        write_batch(wh, REJECTS, event_source.bad_event_lines(batch), batch_id)
+        write_batch(wh, STAGED, good_rows(batch), checkpoint, batch_id)
+        write_batch(wh, REJECTS, event_source.bad_event_lines(batch), checkpoint, batch_id)
         batch.unpersist()
 
     return run(parsed_stream(wh.spark, landing, jsonpaths), handle, checkpoint, **kw)
 
 
 def event_ingest_result(wh: Warehouse) -> DataFrame:
-    return wh.table(STAGED).drop("batch_id")
+    return wh.table(STAGED).drop("stream", "batch_id")
 
 
 # --- de-duplication -------------------------------------------------------------------
@@ -73,15 +73,17 @@ def start_dedup_events(wh: Warehouse, landing: str, jsonpaths: DataFrame, checkp
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(wh, DEDUP, batch, batch_id)
+        write_batch(wh, DEDUP, batch, checkpoint, batch_id)
 
     return run(counts, handle, checkpoint, output_mode="update", **kw)
 
 
 def dedup_events_result(wh: Warehouse) -> DataFrame:
-    """One row per distinct event; totals only grow, so the latest is the largest."""
+    """One row per distinct event.  A stream's totals only grow, so its latest
+    is its largest; totals of several streams add up."""
     cols = STAGING_EVENTS.column_names
-    return wh.table(DEDUP).groupBy(*cols).agg(F.max("copies").alias("copies"))
+    latest = wh.table(DEDUP).groupBy("stream", *cols).agg(F.max("copies").alias("copies"))
+    return latest.groupBy(*cols).agg(F.sum("copies").alias("copies"))
 
 
 # --- plays per window -----------------------------------------------------------------
@@ -100,15 +102,15 @@ def start_plays_per_window(wh: Warehouse, landing: str, jsonpaths: DataFrame, ch
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(wh, WINDOWS, batch, batch_id)
+        write_batch(wh, WINDOWS, batch, checkpoint, batch_id)
 
     return run(counts, handle, checkpoint, output_mode="update", **kw)
 
 
 def plays_per_window_result(wh: Warehouse) -> DataFrame:
-    latest = wh.table(WINDOWS).groupBy("window_start", "window_end", "level", "user_id").agg(
-        F.max("plays").alias("plays")
-    )
+    keys = ["window_start", "window_end", "level", "user_id"]
+    latest = wh.table(WINDOWS).groupBy("stream", *keys).agg(F.max("plays").alias("plays"))
+    latest = latest.groupBy(*keys).agg(F.sum("plays").alias("plays"))
     return latest.groupBy("window_start", "window_end", "level").agg(
         F.sum("plays").cast("bigint").alias("plays"), F.count("user_id").alias("users")
     )
@@ -129,7 +131,7 @@ def start_session_windows(wh: Warehouse, landing: str, jsonpaths: DataFrame, che
     ).select("user_id", "ts", "page")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(wh, SESSION_ROWS, batch, batch_id)
+        write_batch(wh, SESSION_ROWS, batch, checkpoint, batch_id)
 
     return run(rows, handle, checkpoint, **kw)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Callable
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.sources.files import split_lines
-from starmart.sources.tables import Warehouse, insert_replacing_partitions
+from starmart.sources.tables import Warehouse, replace_partition
 
 
 def log_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -32,15 +33,19 @@ def log_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: in
 
 
 def batch_table(wh: Warehouse, name: str, ddl: str) -> None:
-    """A table partitioned by the micro-batch that wrote each row."""
+    """A table partitioned by the stream and micro-batch that wrote each row."""
     wh.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {wh.name(name)} ({ddl}, batch_id bigint) USING parquet PARTITIONED BY (batch_id)"
+        f"CREATE TABLE IF NOT EXISTS {wh.name(name)} ({ddl}, stream string, batch_id bigint) "
+        "USING parquet PARTITIONED BY (stream, batch_id)"
     )
 
 
-def write_batch(wh: Warehouse, name: str, df: DataFrame, batch_id: int) -> None:
-    """Replaces the rows of ``batch_id`` in table ``name`` (idempotent)."""
-    insert_replacing_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), wh.name(name))
+def write_batch(wh: Warehouse, name: str, df: DataFrame, checkpoint: str, batch_id: int) -> None:
+    """Replaces the rows of one micro-batch in table ``name`` (idempotent).
+    Streams count their batches from 0 each; the checkpoint, which a stream
+    keeps for life, tells them apart."""
+    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+    replace_partition(df, wh.name(name), stream=stream, batch_id=batch_id)
 
 
 def run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,

@@ -66,7 +66,7 @@ def test_not_null_enforced(spark):
     wh = Warehouse(spark)
     bad = spark.createDataFrame([(None, "x")], "song_id string, artist_id string")
     from starmart.spec import SONGS
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="NOT NULL violated: songs.song_id"):
         wh.append(SONGS, bad.selectExpr("song_id", "'t' as title", "artist_id", "1 as year", "cast(1 as decimal(18,0)) as duration"))
 
 

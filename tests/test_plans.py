@@ -30,4 +30,9 @@ def test_no_python_rows_or_single_task_windows(spark, sf_small, name):
     df.collect()
     plan = _plan(df)
     assert "PythonUDF" not in plan and "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
-    assert "SinglePartition" not in plan or "Window" not in plan.split("SinglePartition")[0].split("\n")[-1]
+    # A window over everything would stand right above such an exchange and its sort.
+    lines = [x for x in plan.split("\n") if "AQEShuffleRead" not in x and "QueryStage" not in x]
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            above = "".join(x for x in lines[max(0, i - 2) : i])
+            assert "Window" not in above or "_part" in above or "_pid" in above  # a row for each partition
