@@ -126,25 +126,29 @@ class Segments:
         self.rows = [place[nth == i] for i in range(int(counts.max()) if len(counts) else 0)]  # of each text's i-th segment
         self.texts = [text[nth == i] for i in range(len(self.rows))]
 
-    def carry(self, model: Markov) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    def chances(self, model: Markov) -> tuple[np.ndarray, np.ndarray]:
+        """How each state favours the t-th class of each segment, as a share of
+        the most favourable state; and the logarithm of what that leaves out.
+        Products of such shares stay near 1 and need scaling now and then only."""
+        top = model.emit.max(axis=1)
+        inside = np.arange(SEGMENT) < self.length[:, None]
+        return (model.emit / top[:, None]).astype(np.float32)[self.classes.T[: self.steps]], np.where(inside, np.log(top)[self.classes], 0).sum(axis=1)
+
+    def carry(self, model: Markov, chances: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """State chances before each segment, its effect on them, and the
         natural logarithm of each text's likelihood."""
         n, k = self.classes.shape[0], len(model.start)
+        chances, scale = chances or self.chances(model)
         effect = np.tile(np.eye(k, dtype=np.float32), (n, 1, 1))
-        # Emissions are taken as shares of each class's largest, so products
-        # stay near 1 and need scaling now and then only.
-        top = model.emit.max(axis=1)
-        inside = np.arange(SEGMENT) < self.length[:, None]
-        scale = np.where(inside, np.log(top)[self.classes], 0).sum(axis=1)
-        follow, emit = model.follow.astype(np.float32), (model.emit / top[:, None]).astype(np.float32)
+        follow, ones = model.follow.astype(np.float32), np.ones(k * k, np.float32)
         for t in range(self.steps):
             m = self.at_least[t]
-            now = effect[:m] * emit[self.classes[:m, t]][:, None, :]
+            now = effect[:m] * chances[t, :m, None, :]
             np.matmul(now.reshape(-1, k), follow, out=effect[:m].reshape(-1, k))
             if t % 4 == 3 or t == self.steps - 1:
-                most = effect.max(axis=(1, 2))
-                effect /= most[:, None, None]
-                scale += np.log(most)
+                size = effect.reshape(n, -1) @ ones
+                effect /= size[:, None, None]
+                scale = scale + np.log(size)
         before = np.zeros((n, k), np.float32)
         state = np.tile(model.start, (len(self.texts[0]) if self.texts else 0, 1))
         likelihood = np.zeros(len(state))
@@ -156,10 +160,11 @@ class Segments:
             likelihood[texts] += np.log(total) + scale[rows]
         return before, effect, likelihood
 
-    def expect(self, model: Markov) -> np.ndarray:
+    def expect(self, model: Markov) -> list[np.ndarray]:
         """Expected counts, a row for each: first states, followers of each
         state, and each state's emissions of every class."""
-        before, effect, likelihood = self.carry(model)
+        chances, scale = self.chances(model)
+        before, effect, likelihood = self.carry(model, (chances, scale))
         k, n = len(model.start), len(before)
         later = np.ones((n, k), np.float32)  # how well each next state explains what follows
         for i in range(len(self.rows) - 2, -1, -1):
@@ -169,32 +174,35 @@ class Segments:
             rows, next_ = self.rows[i][has], after[self.texts[i]][has]
             value = np.einsum("ijk,ik->ij", effect[next_], later[next_])
             later[rows] = value / value.max(axis=1)[:, None]
-        follow, emit = model.follow.astype(np.float32), model.emit.astype(np.float32)
+        follow, ones = model.follow.astype(np.float32), np.ones(k, np.float32)
+        back = np.ascontiguousarray(follow.T)
         states = np.zeros((self.steps, n, k), np.float32)
         state = before
         for t in range(self.steps):
             m = self.at_least[t]
-            now = state[:m] * emit[self.classes[:m, t]]
-            states[t, :m] = now / now.sum(axis=1)[:, None]
-            state = states[t, :m] @ follow
+            now = np.multiply(state[:m], chances[t, :m], out=states[t, :m])
+            if t % 4 == 3:
+                now /= (now @ ones)[:, None]
+            state = now @ follow
         followers = np.zeros((k, k))
         for t in range(self.steps - 1, -1, -1):
             m = self.at_least[t]
-            value = later[:m] @ follow.T
-            total = (states[t, :m] * value).sum(axis=1)[:, None]
-            goes_on = ~(self.last[:m] & (self.length[:m] == t + 1))
-            followers += model.follow * ((states[t, :m] / total * goes_on[:, None]).T @ later[:m])
-            states[t, :m] *= value / total
-            now = value * emit[self.classes[:m, t]]
-            later[:m] = now / now.max(axis=1)[:, None]
+            value, now = later[:m] @ back, states[t, :m]
+            now /= ((now * value) @ ones)[:, None]
+            ended = self.last[:m] & (self.length[:m] == t + 1)
+            followers += now.T @ later[:m] - now[ended].T @ later[:m][ended]
+            now *= value
+            np.multiply(value, chances[t, :m], out=later[:m])
+            if t % 4 == 0:
+                later[:m] /= (later[:m] @ ones)[:, None]
         inside = np.arange(self.steps)[:, None] < self.length
         classes, weights = self.classes.T[: self.steps][inside], states[inside]
         emitted = [np.bincount(classes, weights[:, i], len(model.emit)) for i in range(k)]
         first = states[0, self.rows[0]].sum(axis=0)
-        return [first, *followers, *emitted]
+        return [first, *(model.follow * followers), *emitted]
 
 
-def _texts(batch: pa.RecordBatch, tokens: int = 50_000):
+def _texts(batch: pa.RecordBatch, tokens: int = 200_000):
     """Classes and sizes of some texts at a time."""
     sizes = batch.column("n_tokens").to_numpy()
     ends = np.cumsum(sizes)
@@ -271,7 +279,7 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = 8, rounds: int
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for a, b in in_slices(texts):
-                if len(known) > 300_000:
+                if len(known) > 500_000:
                     known = _Known(frequent_words)
                 words = [words_of(x) for x in texts[a:b]]
                 lengths = np.fromiter(map(len, words), np.int64, len(words))
