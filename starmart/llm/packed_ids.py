@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.tokens import encoder, in_slices, read_tokenizer
-from starmart.operators.materialize import materialize, scratch_path
+from starmart.operators.materialize import materialize, remove_at_end, scratch_path
 
 MARK = 0x31_53_44_49_4B_4F_54  # "TOKIDS1"
 HEADER_WORDS = 8
@@ -175,6 +175,7 @@ def token_index(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     (``start``), ``n_tokens`` and a checksum of its ids (``ids_crc32``)."""
     path = scratch_path(docs, "token-ids")
     write_packed(docs, path, tokenizer_path, end_id)
+    remove_at_end(docs.sparkSession, path)
     read = read_packed(docs.sparkSession, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     stored = materialize(read, "token-index")
     files = stored.groupBy("task", "number").agg(F.sum("n_tokens").alias("n"))
