@@ -269,6 +269,17 @@ def late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_log_lines(read_table(spark, data_dir, "event_files"))
 
 
+def attributed_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per song with each play credited to one song only."""
+    return reports.attributed_plays(_events(spark, data_dir), read_table(spark, data_dir, "song_records"))
+
+
+def play_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and listeners by month, level and gender with all subtotals."""
+    events = _events(spark, data_dir)
+    return reports.play_cube(star.fact_rows(events, read_table(spark, data_dir, "song_records")), history.users_current(events))
+
+
 # --- user history ---------------------------------------------------------------------
 
 def users_current(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.materialize import scratch_path
+from starmart.operators.materialize import remove_at_end, scratch_path
 
 
 def assign_row_ids(
@@ -41,6 +41,7 @@ def assign_row_ids(
     else:
         ranged = df.orderBy(*order)
     ranged.write.parquet(path)
+    remove_at_end(spark, path)
     stored = spark.read.parquet(path)
     # Files are named part-<task>-<uuid>-c<seq>; a task that rolls over to a
     # new file (maxRecordsPerFile) continues its range in the next <seq>.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.session import checkpoint_dir
 
@@ -21,9 +21,17 @@ def scratch_path(df: DataFrame, label: str) -> str:
     return f"{base}/starmart-{label}-{uuid.uuid4().hex}"
 
 
+def remove_at_end(spark: SparkSession, path: str) -> None:
+    """Has a folder just written removed when the application ends."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Writes ``df`` to a new folder under the checkpoint folder and returns
-    a DataFrame reading it back."""
+    a DataFrame reading it back.  The copy lasts as long as the application,
+    since results may read it until then."""
     path = scratch_path(df, label)
     df.write.parquet(path)
+    remove_at_end(df.sparkSession, path)
     return df.sparkSession.read.parquet(path)

@@ -3,6 +3,8 @@ checks, catalog conflicts, feed profiles, repeats and late log lines."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,39 @@ def primary_key_audit(events: DataFrame, songs: DataFrame) -> DataFrame:
     return audit_keys(tables, {s.name: s.primary_key for s in STAR_TABLES})
 
 
+NEVER_NULL = {
+    "songplays": ("songplay_id", "user_id", "song_id", "artist_id", "session_id"),
+    "users": ("user_id",), "songs": ("song_id", "artist_id"), "artists": ("artist_id",), "time": ("start_time",),
+}
+REFERENCES = {"user_id": "users", "song_id": "songs", "artist_id": "artists", "start_time": "time"}
+
+
+def stored_star_audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """Faults in star tables as they are stored, by table, column and rule:
+    NULLs, repeated keys and fact keys that their dimension lacks.  Each rule
+    has a row, with zeros if all is well.
+
+    Keys are counted first, so a key on very many rows is one row in a join."""
+    found = []
+
+    def report(table: str, column: str, rule: str, at_fault: DataFrame, values) -> None:
+        found.append(at_fault.agg(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule"),
+            values.cast("bigint").alias("bad_values"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("bad_rows"),
+        ))
+
+    per_key = lambda table, column: tables[table].groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    for table, columns in NEVER_NULL.items():
+        for column in columns:
+            report(table, column, "null", tables[table].where(F.col(column).isNull()).select(F.lit(1).alias("n")), F.lit(0))
+        key = next(s.primary_key for s in STAR_TABLES if s.name == table)
+        report(table, key, "repeated", per_key(table, key).where(F.col(key).isNotNull() & (F.col("n") > 1)), F.count(F.lit(1)))
+    for column, table in REFERENCES.items():
+        missing = per_key("songplays", column).where(F.col(column).isNotNull()).join(tables[table].select(column), column, "left_anti")
+        report("songplays", column, "orphan", missing, F.count(F.lit(1)))
+    return reduce(DataFrame.unionByName, found)
+
+
 def orphan_fact_keys(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Fact key values missing from their dimension's key column, with the
     number of fact rows holding each.  Empty on a consistent star."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import (
     epoch_ms_to_timestamp,
+    epoch_seconds,
     extract_hour,
     extract_week,
     extract_year,
@@ -368,6 +369,37 @@ def catalog_match_rate(events: DataFrame, songs: DataFrame) -> DataFrame:
     )
 
 
+def attributed_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Plays, contested plays and listeners per song, each play credited once:
+    of the songs that share its title and artist, to that with the duration
+    nearest to what was played (ties and unknown lengths: the smallest id)."""
+    d = F.col("duration")
+    catalog = songs.where((d >= 1) & ~F.isnan(d.cast("double"))).select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), "song_id", "duration").distinct()
+    plays = events.where((F.col("page") == PLAY) & F.col("user_id").isNotNull() & F.col("session_id").isNotNull())
+    play = ["second", "user_id", "session_id", "song", "artist", "length"]
+    plays = plays.withColumn("second", epoch_seconds("ts")).select(*play).distinct()
+    length = F.col("length").cast("double")
+    apart = F.when(length.isNull() | F.isnan(length), 0.0).otherwise(F.abs(length - d.cast("double")))
+    credited = plays.join(catalog, ["song", "artist"]).groupBy(*play).agg(
+        F.min(F.struct(apart.alias("apart"), "song_id"))["song_id"].alias("credited"), (F.min("song_id") != F.max("song_id")).alias("contested")
+    )
+    return credited.groupBy(F.col("credited").alias("song_id")).agg(
+        F.count(F.lit(1)).alias("plays"), F.count_if("contested").alias("contested"), F.count_distinct("user_id").alias("listeners")
+    )
+
+
+def play_cube(fact: DataFrame, users: DataFrame) -> DataFrame:
+    """Plays and listeners by month, level and gender with every subtotal; an
+    ``all_`` column says that a row sums over that attribute."""
+    rows = fact.join(users.select("user_id", "gender"), "user_id", "left").select(
+        F.trunc("start_time", "month").alias("month"), "level", "gender", "user_id"
+    )
+    whole = lambda c: (F.grouping(c) == 1).alias(f"all_{c}s")
+    return rows.cube("month", "level", "gender").agg(
+        whole("month"), whole("level"), whole("gender"), F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners")
+    )
+
+
 def upgrade_funnel(events: DataFrame) -> DataFrame:
     """Per UTC day, known users who opened the upgrade page, who submitted an
     upgrade and who submitted a downgrade."""

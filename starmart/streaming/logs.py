@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.sources.files import split_lines
+from starmart.sources.files import file_path, split_lines
 from starmart.sources.tables import Warehouse, replace_partition
 
 
@@ -26,7 +26,7 @@ def log_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: in
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     root = re.escape(landing.rstrip("/")) + "/"
     files = reader.load(landing).select(
-        F.regexp_replace(F.col("_metadata.file_path"), "^.*?" + root, "").alias("path"),
+        F.regexp_replace(file_path(), "^.*?" + root, "").alias("path"),
         F.col("value").alias("content"),
     )
     return split_lines(files)

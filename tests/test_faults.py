@@ -12,6 +12,7 @@ from starmart.functions import epoch_ms_to_timestamp
 from starmart.operators import constraints
 from starmart.plans import history, incremental, pipeline, quality, reports
 from starmart.sources.events import BadRecordsError
+from starmart.sources.files import read_log_lines
 from starmart.sources.jsonrecords import parse_object_sequence, parse_single_object
 from starmart.sources.tables import Warehouse, replace_partition
 from starmart.streaming import jobs as streams
@@ -157,3 +158,36 @@ def test_a_small_first_load_does_not_hold_later_ones(spark):
         files.setdefault(r.file, []).append((r.start_time, r.session_id))
     assert len(rows) == 60_005 and len(files) > 3 * 3
     assert all(x == sorted(x) for x in files.values())
+
+
+def test_parts_of_a_large_log_are_numbered_through(spark, tmp_path):
+    folder = tmp_path / "a b+c"
+    folder.mkdir()
+    for name, n in (("x.json", 5000), ("y.json", 3)):
+        (folder / name).write_text("".join(f"line {i + 1}\n" for i in range(n)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    try:
+        lines = read_log_lines(spark, str(tmp_path))
+        assert spark.read.text(str(folder)).rdd.getNumPartitions() > 3
+        rows = lines.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 5003 and all(r.line == f"line {r.line_no}" for r in rows)
+    assert {r.path.partition(str(tmp_path))[2] for r in rows} == {"/a b+c/x.json", "/a b+c/y.json"}
+
+
+def test_stored_faults_are_counted(spark):
+    table = lambda rows, columns: spark.createDataFrame(rows, columns)
+    tables = {
+        "songplays": table([(1, "u", "S", "A", "1", 5), (1, "gone", "S", None, "1", 5), (2, "gone", "S", "A", None, 6)],
+                           "songplay_id int, user_id string, song_id string, artist_id string, session_id string, start_time int"),
+        "users": table([("u",), ("u",), (None,)], "user_id string"), "songs": table([("S", "A")], "song_id string, artist_id string"),
+        "artists": table([("A",)], "artist_id string"), "time": table([(5,)], "start_time int"),
+    }
+    rows = [tuple(r) for r in quality.stored_star_audit(tables).collect()]
+    assert len(rows) == 19
+    assert {r for r in rows if r[4]} == {
+        ("songplays", "artist_id", "null", 0, 1), ("songplays", "session_id", "null", 0, 1), ("users", "user_id", "null", 0, 1),
+        ("songplays", "songplay_id", "repeated", 1, 2), ("users", "user_id", "repeated", 1, 2),
+        ("songplays", "user_id", "orphan", 1, 2), ("songplays", "start_time", "orphan", 1, 1),
+    }

@@ -159,4 +159,4 @@ def test_log_lines_from_folder(spark, scratch):
     with open(os.path.join(root, "a.json"), "w") as f:
         f.write('{"ts": 1}\n\n{"ts": 2}\n')
     got = sorted((r.line_no, r.line) for r in read_log_lines(spark, os.path.dirname(os.path.dirname(root))).collect())
-    assert got == [(1, '{"ts": 1}'), (2, ""), (3, '{"ts": 2}'), (4, "")]
+    assert got == [(1, '{"ts": 1}'), (2, ""), (3, '{"ts": 2}')]
