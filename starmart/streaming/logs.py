@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ def log_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: in
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    root = re.escape(landing.rstrip("/")) + "/"
+    root = re.escape(urlsplit(landing).path.rstrip("/")) + "/"
     files = reader.load(landing).select(
         F.regexp_replace(file_path(), "^.*?" + root, "").alias("path"),
         F.col("value").alias("content"),
