@@ -84,7 +84,7 @@ def draw_matrix(parts: Column, room: Column, seed: int) -> Column:
     return F.aggregate(parts, start, step, lambda state: state["rows"])
 
 
-def shuffle_into_shards(rows: DataFrame, key: list[str], shards: int, seed: int = 0, block_rows: int = 20_000) -> DataFrame:
+def shuffle_into_shards(rows: DataFrame, key: list[str], shards: int, seed: int = 0, block_rows: int = 5_000) -> DataFrame:
     """Adds ``shard`` (from 0) and ``slot`` (the place in the shard, from 0
     without gaps) to every row.  Shards differ by one row at most.
 
