@@ -288,6 +288,11 @@ def users_current(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     return history.upsert_users_current(warehouse or Warehouse(spark), _events(spark, data_dir))
 
 
+def shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with several sessions active at the same time."""
+    return history.shared_accounts(_events(spark, data_dir))
+
+
 def users_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uninterrupted subscription-level periods per user."""
     return history.users_level_history(_events(spark, data_dir))

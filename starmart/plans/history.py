@@ -9,7 +9,7 @@ so one very active listener or session does not end up in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import epoch_ms_to_timestamp, utc_date
@@ -162,3 +162,38 @@ def song_transitions(events: DataFrame) -> DataFrame:
         )
         .agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("session_id").alias("sessions"))
     )
+
+
+SPAN_GAP_MS = 30 * 60 * 1000
+DAY_MS = 24 * 60 * 60 * 1000
+
+
+def shared_accounts(events: DataFrame) -> DataFrame:
+    """Users with several sessions active at once: the most at any time, the
+    milliseconds with two or more, and how many sessions took part.
+
+    A session is active from the first to the last of its events that follow
+    within 30 minutes.  These spans are cut at midnight, so that each day of a
+    user is worked on by itself and a busy account spreads over many tasks."""
+    rows = events.where(known_user() & F.col("session_id").isNotNull() & F.col("ts").isNotNull()).select("user_id", "session_id", "ts")
+    scanned = ordered_scan(
+        rows, ["user_id", "session_id"], ["ts"], ["ts"], new_segment=lambda prev, cur: cur("ts") - prev("ts") > SPAN_GAP_MS
+    )
+    spans = scanned.groupBy("user_id", "session_id", "_segment").agg(F.min("ts").alias("a"), F.max("ts").alias("b")).where("a < b")
+    day = lambda t: F.floor(t / F.lit(DAY_MS)).cast("bigint")
+    parts = spans.withColumn("day", F.explode(F.sequence(day(F.col("a")), day(F.col("b") - 1)))).select(
+        "user_id", "session_id", "day", F.greatest("a", F.col("day") * DAY_MS).alias("a"), F.least("b", (F.col("day") + 1) * DAY_MS).alias("b")
+    )
+
+    # Times at which a session starts or ends; an end counts before a start.
+    turns = parts.select("user_id", "day", F.inline(F.array(F.struct(F.col("a").alias("t"), F.lit(1).alias("step")), F.struct(F.col("b").alias("t"), F.lit(-1).alias("step")))))
+    in_order = Window.partitionBy("user_id", "day").orderBy("t", "step")
+    active = turns.select(
+        "user_id", F.sum("step").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("active"), (F.lead("t").over(in_order) - F.col("t")).alias("ms")
+    )
+    times = active.groupBy("user_id").agg(F.max("active").alias("max_active"), F.sum(F.when(F.col("active") > 1, F.col("ms"))).alias("shared_ms"))
+
+    by_start = Window.partitionBy("user_id", "day").orderBy("a", "b", "session_id")
+    meets = (F.lead("a").over(by_start) < F.col("b")) | (F.max("b").over(by_start.rowsBetween(Window.unboundedPreceding, -1)) > F.col("a"))
+    sessions = parts.withColumn("meets", meets).where("meets").groupBy("user_id").agg(F.count_distinct("session_id").alias("sessions"))
+    return times.where("max_active > 1").join(sessions, "user_id").select("user_id", "max_active", "shared_ms", "sessions")
