@@ -350,7 +350,7 @@ def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten unplayed songs per user from an implicit-feedback model."""
+    """Ten unplayed songs per user by what is played next to the user's songs."""
     return models.song_recommendations(_facts(spark, data_dir))
 
 

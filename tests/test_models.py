@@ -6,6 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from starmart import jobs
+from starmart.plans import models
 
 
 def test_churn_model_scores_everyone(spark, sf_mid):
@@ -35,3 +36,10 @@ def test_recommendations_are_unplayed_and_ranked(spark, sf_small):
     played = {r.user_id: r.n for r in fact.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     for r in per_user:
         assert r.n == min(10, songs - played[r.user_id]) and r.top == r.n
+
+
+def test_songs_played_next_to_a_users_songs_come_first(spark):
+    plays = [("a", i, s) for i, s in enumerate("ABABAB")] + [("b", 0, "A"), ("c", 0, "C"), ("c", 1, "C"), ("c", 2, "C"), ("c", 3, "C")]
+    fact = spark.createDataFrame(plays, "user_id string, start_time int, song_id string")
+    recs = {(r.user_id, r["rank"]): r.song_id for r in models.song_recommendations(fact, k=2).collect()}
+    assert recs == {("a", 1): "C", ("b", 1): "B", ("b", 2): "C", ("c", 1): "A", ("c", 2): "B"}
