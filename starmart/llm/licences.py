@@ -95,10 +95,12 @@ def find_licences(docs: DataFrame) -> DataFrame:
     """Adds ``licence_sentences``, the identifiers of the known sentences in
     the order of the text, and ``licences``, those whose rule they meet.
 
-    A sentence ends at a line's end if a blank line or another sentence
-    follows, or at a stop or colon.  Up to three other sentences may stand
-    between those of a rule, such as a list of names.  A rule that is part of
-    another one met by the same sentences gives way to it.  A NULL or empty
+    Sentences end at a stop or colon.  Texts are read both with sentences that
+    run over lines, as in licence texts, and with each line by itself, as with
+    short notices; the reading that knows more sentences counts.  Up to three
+    other sentences may stand between those of a rule, such as a list of
+    names.  The three-clause BSD licence is not also reported as the two-clause
+    one.  A NULL or empty
     text has neither; rows are judged one by one.  Columns of these names are
     replaced."""
     text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))

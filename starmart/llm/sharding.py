@@ -28,9 +28,9 @@ def uniform(*parts: Column | int) -> Column:
 def draw_marked(marked: Column, others: Column, n: Column, *seed: Column | int) -> Column:
     """How many marked rows are among ``n`` drawn from ``marked`` + ``others``
     without putting back.  Walks over the possible counts, weighs each by its
-    likelihood, and keeps one with the chance of its weight.  Counts beyond
-    12 standard deviations, likelier than which is any hardware fault, are
-    left out."""
+    likelihood, and keeps one with the chance of its weight.  Counts over 12
+    standard deviations from the mean are left out: a hardware fault is
+    likelier."""
     total = (marked + others).cast("double")
     mean = n * (marked / F.greatest(total, F.lit(1.0)))
     reach = 12 * F.sqrt(mean * (others / F.greatest(total, F.lit(1.0))) * (total - n) / F.greatest(total - 1, F.lit(1.0))) + 40
