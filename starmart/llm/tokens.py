@@ -41,6 +41,8 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        if hasattr(self.tokenizer.model, "_resize_cache"):
+            self.tokenizer.model._resize_cache(0)  # no word is asked for twice, so its own cache only costs time
         self.max_words = max_words
         self._forget()
 
