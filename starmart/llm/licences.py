@@ -10,18 +10,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Identifier -> plain forms of the sentence (lower case, words only).
+#: Identifier -> (name, version, date of the version) of the GNU licences.
+GNU = {
+    "gpl-2": ("general public license", "2", "june 1991"),
+    "gpl-3": ("general public license", "3", "29 june 2007"),
+    "agpl-3": ("affero general public license", "3", "19 november 2007"),
+    "lgpl-2": ("library general public license", "2", "june 1991"),
+    "lgpl-2.1": ("lesser general public license", "2.1", "february 1999"),
+    "lgpl-3": ("lesser general public license", "3", "29 june 2007"),
+}
+FSF = " as published by the free software foundation"
+LATER = " or at your option any later version"
+
+
+def _gnu_notices(name: str, version: str, date: str) -> tuple[str, ...]:
+    """Sentences that name a GNU licence together with its version, and the
+    title of its text."""
+    numbered = (f"gnu {name} version {version}", f"gnu {name} v{version}", f"version {version} of the gnu {name}")
+    later = ("", " only", " or later", " or any later version", LATER)
+    return (
+        *(f"under {x}{by}{end}" for x in numbered for by in ("", FSF) for end in later),
+        *(f"under gnu {name}{FSF} {x}" for x in _versions(version)),
+        f"gnu {name} version {version} {date}",
+    )
+
+
+def _versions(version: str) -> tuple[str, ...]:
+    return tuple(f"{either}version {version} of the license{end}" for either in ("", "either ") for end in ("", LATER))
+
+
+#: Identifier -> plain forms of the sentence, as ``plain`` gives them.
 SENTENCES = {
-    "mit-notice": ("under the mit license", "under the terms of the mit license", "mit license", "the mit license"),
+    "mit-notice": ("under mit license", "mit license", "the mit license", "the mit license mit"),
     "mit-grant": (
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
     ),
     "mit-keep": ("the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",),
-    "isc-grant": (
-        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant": tuple(
+        f"permission to use copy modify and {x}distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"
+        for x in ("or ", "")
     ),
-    "isc-notice": ("under the isc license", "isc license"),
-    "apache-2-notice": ("under the apache license version 2.0", "under the apache license version 2.0 the license", "under the apache 2.0 license", "apache license version 2.0"),
+    "isc-notice": ("under isc license", "isc license"),
+    "apache-2-notice": ("under apache license version 2.0", "under apache license version 2.0 the license", "under apache 2.0 license", "apache license version 2.0", "apache license version 2.0 january 2004", "apache license version 2.0 january 2004 http www.apache.org licenses", "apache license version 2.0 january 2004 https www.apache.org licenses"),
     "apache-comply": ("you may not use this file except in compliance with the license",),
     "bsd-grant": (
         "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
@@ -30,27 +60,25 @@ SENTENCES = {
     "bsd-binary": (
         "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
     ),
-    "bsd-names": (
-        "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
-    ),
-    "bsd-2-notice": ("under the bsd 2 clause license",),
-    "bsd-3-notice": ("under the bsd 3 clause license",),
-    "gpl-2-notice": ("under the gnu general public license version 2", "under the gnu general public license v2", "under the gpl version 2"),
-    "gpl-3-notice": ("under the gnu general public license version 3", "under the gnu general public license v3", "under the gpl version 3"),
-    "gpl-modify": (
-        "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    ),
-    "agpl-3-notice": ("under the gnu affero general public license version 3",),
-    "lgpl-3-notice": ("under the gnu lesser general public license version 3",),
-    "mpl-2-notice": ("this source code form is subject to the terms of the mozilla public license v 2.0", "under the mozilla public license version 2.0"),
-    "cc0-notice": ("under cc0 1.0", "under cc0"),
-    "cc-by-notice": ("under cc by 4.0", "under a creative commons attribution 4.0 international license"),
-    "cc-by-sa-notice": ("under cc by sa 4.0", "under a creative commons attribution sharealike 4.0 international license"),
-    "cc-by-nc-notice": ("under cc by nc 4.0", "under a creative commons attribution noncommercial 4.0 international license"),
-    "cc-by-nd-notice": ("under cc by nd 4.0", "under a creative commons attribution noderivatives 4.0 international license"),
+    "bsd-advert": ("all advertising materials mentioning features or use of this software must display the following acknowledgement",),
+    "bsd-names": ("be used to endorse or promote products derived from this software without specific prior written permission",),
+    "bsd-2-notice": ("under bsd 2 clause license",),
+    "bsd-3-notice": ("under bsd 3 clause license",),
+    **{f"{key}-notice": _gnu_notices(*licence) for key, licence in GNU.items()},
+    # headers often have a semicolon between the licence and its version
+    **{f"{key}-terms": (f"under gnu {name} general public license{FSF}".replace("  ", " "),) for key, name in {"gpl": "", "agpl": "affero", "library-gpl": "library", "lgpl": "lesser"}.items()},
+    **{f"gnu-version-{x}": _versions(x) for x in ("2", "2.1", "3")},
+    "mpl-2-notice": ("this source code form is subject to the terms of the mozilla public license v 2.0", "under mozilla public license version 2.0", "mozilla public license version 2.0"),
+    "cc0-notice": ("under cc0 1.0", "under cc0", "cc0 1.0 universal"),
+    **{
+        f"cc-{short.replace(' ', '-')}-notice": (f"under cc {short} 4.0", f"under creative commons {name} 4.0 international license", f"creative commons {name} 4.0 international public license")
+        for short, name in {"by": "attribution", "by sa": "attribution sharealike", "by nc": "attribution noncommercial", "by nd": "attribution noderivatives"}.items()
+    },
     "public-domain": ("this is free and unencumbered software released into the public domain",),
     "reserved": ("all rights reserved",),
 }
+SENTENCES["gpl-2-notice"] += ("under gpl version 2",)
+SENTENCES["gpl-3-notice"] += ("under gpl version 3",)
 
 #: Licence -> sequences of identifiers, any one of which shows it.
 RULES = {
@@ -59,10 +87,13 @@ RULES = {
     "Apache-2.0": (("apache-2-notice",), ("apache-2-notice", "apache-comply")),
     "BSD-2-Clause": (("bsd-2-notice",), ("bsd-grant", "bsd-source", "bsd-binary")),
     "BSD-3-Clause": (("bsd-3-notice",), ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
-    "GPL-2.0": (("gpl-2-notice",),),
-    "GPL-3.0": (("gpl-3-notice",), ("gpl-modify",)),
-    "AGPL-3.0": (("agpl-3-notice",),),
-    "LGPL-3.0": (("lgpl-3-notice",),),
+    "BSD-4-Clause": (("bsd-grant", "bsd-source", "bsd-binary", "bsd-advert", "bsd-names"),),
+    "GPL-2.0": (("gpl-2-notice",), ("gpl-terms", "gnu-version-2")),
+    "GPL-3.0": (("gpl-3-notice",), ("gpl-terms", "gnu-version-3")),
+    "AGPL-3.0": (("agpl-3-notice",), ("agpl-terms", "gnu-version-3")),
+    "LGPL-2.0": (("lgpl-2-notice",), ("library-gpl-terms", "gnu-version-2")),
+    "LGPL-2.1": (("lgpl-2.1-notice",), ("lgpl-terms", "gnu-version-2.1")),
+    "LGPL-3.0": (("lgpl-3-notice",), ("lgpl-terms", "gnu-version-3")),
     "MPL-2.0": (("mpl-2-notice",),),
     "CC0-1.0": (("cc0-notice",),),
     "CC-BY-4.0": (("cc-by-notice",),),
@@ -73,8 +104,11 @@ RULES = {
     "all rights reserved": (("reserved",),),
 }
 
+#: Licence -> identifiers after which its sentences are those of a longer one.
+UNLESS_FOLLOWED = {"BSD-2-Clause": ("bsd-advert", "bsd-names")}
+
 #: Every known sentence has one of these, so others need no look-up.
-HINTS = ("licen", "permi", "copyright", "redistribut", "rights reserved", "public domain", "under cc", "gpl")
+HINTS = ("licen", "permi", "copyright", "redistribut", "reserved", "advertising", "unencumbered", "cc by", "cc-by", "cc0", "gpl")
 
 
 def hinted(text: Column) -> Column:
@@ -84,30 +118,36 @@ def hinted(text: Column) -> Column:
     return found
 
 
+def sentences(text: Column) -> Column:
+    """Parts that end at a stop, colon or semicolon, or at a line without
+    words; the stop of "v. 2.0" ends none."""
+    return F.split(text, r"(?<=[.:;!?])(?<!\bv\.)\s+|\n[^\p{L}\p{N}\n]*\n")
+
+
 def plain(sentence: Column) -> Column:
-    """Words only, and nothing before "(licensed) under": what is licensed
-    differs from text to text."""
-    words = F.trim(F.regexp_replace(sentence, r"[^\p{L}\p{N}.]+|\.(?=\s|$)", " "))
-    return F.regexp_replace(words, r"^.*\b(?:licensed|released|distributed|available|published|provided) under ", "under ")
+    """Words only, without what differs from text to text: what is licensed,
+    whose names are protected, and titles or numbers before a clause."""
+    words = F.trim(F.regexp_replace(sentence, r"(?:[^\p{L}\p{N}.]|\.(?![\p{L}\p{N}]))+", " "))
+    before = r"^.*\b(?:licensed|released|distributed|available|published|provided|(?:re)?distribute (?:it|them) and or modify (?:it|them)) under "
+    words = F.regexp_replace(words, before + r"(?:the terms (?:and conditions )?of )?(?:the |an? )?", "under ")
+    return F.regexp_replace(words, r"^.*\b(?=permission is hereby granted free|permission to use copy|redistributions? (?:and use in|of|in) |be used to endorse or promote )", "")
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
     """Adds ``licence_sentences``, the identifiers of the known sentences in
     the order of the text, and ``licences``, those whose rule they meet.
 
-    Sentences end at a stop or colon.  Texts are read both with sentences that
+    Sentences end at a stop, colon or semicolon.  Texts are read both with sentences that
     run over lines, as in licence texts, and with each line by itself, as with
     short notices; the reading that knows more sentences counts.  Up to three
     other sentences may stand between those of a rule, such as a list of
-    names.  The three-clause BSD licence is not also reported as the two-clause
-    one.  A NULL or empty
-    text has neither; rows are judged one by one.  Columns of these names are
+    names.  The longer BSD licences are not also reported as the two-clause one.
+    A NULL or empty text has neither; rows are judged one by one.  Columns of these names are
     replaced."""
     text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
     known = F.create_map(*(F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (form, name)))
     # a licence's sentences run over lines, a notice takes one: look at both
-    cut = lambda s: F.split(s, r"(?<=[.:;!?])\s+|\n\s*\n")
-    by_line, wrapped = cut(F.regexp_replace(text, "\n", "\n\n")), cut(text)
+    by_line, wrapped = sentences(F.regexp_replace(text, "\n", "\n\n")), sentences(text)
     name = lambda s: F.when(hinted(s), F.coalesce(F.element_at(known, plain(s)), F.lit("-"))).otherwise("-")
     count = lambda names: F.size(F.filter(names, lambda x: x != "-"))
     named = docs.withColumn("_lower", hinted(text))
@@ -118,9 +158,9 @@ def find_licences(docs: DataFrame) -> DataFrame:
     named = named.withColumn("_names", F.when(count(F.col("_wrapped")) > count(F.col("_lines")), F.col("_wrapped")).otherwise(F.col("_lines")))
     named = named.withColumn("_row", F.concat(F.lit(" "), F.array_join("_names", " "), F.lit(" ")))
     gap = r" (?:- ){0,3}"
-    met = lambda rules: F.col("_row").rlike("|".join(" " + gap.join(rule) + " " for rule in rules))
-    bsd_3 = met(RULES["BSD-3-Clause"])
-    found = [F.when(met(rules) & (~bsd_3 if licence == "BSD-2-Clause" else F.lit(True)), F.lit(licence)) for licence, rules in RULES.items()]
+    unless = {licence: f"(?!(?:- ){{0,3}}(?:{'|'.join(names)}) )" for licence, names in UNLESS_FOLLOWED.items()}
+    met = lambda licence, rules: F.col("_row").rlike("|".join(" " + gap.join(rule) + " " + unless.get(licence, "") for rule in rules))
+    found = [F.when(met(licence, rules), F.lit(licence)) for licence, rules in RULES.items()]
     return named.withColumns({
         "licence_sentences": F.coalesce(F.filter("_names", lambda x: x != "-"), F.array().cast("array<string>")),
         "licences": F.when(F.col("_row").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*found))),

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm import contamination, licences, line_rules, line_templates
 from tests.llm.conftest import prose
@@ -94,8 +95,6 @@ def test_benchmark_passages(spark, odd_docs, odd_texts, no_docs):
 
 
 def test_passages_are_cut_out(spark):
-    from pyspark.sql import functions as F
-
     docs = spark.createDataFrame([(1, f"Before it, {prose(2, 20)} After é it.")], "doc_id int, text string")
     found = contamination.find_benchmark(docs, spark.createDataFrame([(1, prose(2, 20))], "item_id int, text string"))
     assert found.select(contamination.without_spans(F.col("text"), F.col("spans"))).first()[0] == "Before it, \n. After é it."
@@ -123,6 +122,71 @@ def test_licences(spark, text, found):
     assert row.licences == found
 
 
+GNU_HEADER = """Copyright (C) 2020 Someone
+
+This program is free software{0} you can redistribute it and/or modify
+it under the terms of the GNU {1} General Public License as published by
+the Free Software Foundation{2} either version {3} of the License, or
+(at your option) any later version."""
+
+BSD = """Copyright (c) 2020, Someone
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_NAMES = """ Neither the name of {} nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+BSD_ADVERT = """3. All advertising materials mentioning features or use of this software
+   must display the following acknowledgement:
+   This product includes software developed by Someone.
+"""
+
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0"""
+
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+
+@pytest.mark.parametrize("comment", ["", "# ", " * "])
+def test_standard_headers(spark, comment):
+    texts = {
+        GNU_HEADER.format(";", "", ";", "2"): ["GPL-2.0"], GNU_HEADER.format(":", "", ",", "3"): ["GPL-3.0"], GNU_HEADER.format(";", "", ";", "3"): ["GPL-3.0"],
+        GNU_HEADER.format(";", "Library", ";", "2"): ["LGPL-2.0"], GNU_HEADER.format(";", "Lesser", ";", "2.1"): ["LGPL-2.1"],
+        GNU_HEADER.format(":", "Lesser", ",", "3"): ["LGPL-3.0"], GNU_HEADER.format(":", "Affero", ",", "3"): ["AGPL-3.0"],
+        MPL: ["MPL-2.0"], APACHE: ["Apache-2.0"], ISC: ["ISC"], MIT: ["MIT"], BSD: ["BSD-2-Clause"],
+        BSD + "3." + BSD_NAMES.format("the copyright holder"): ["BSD-3-Clause"],
+        BSD + "3." + BSD_NAMES.format("Example Inc."): ["BSD-3-Clause"],
+        BSD + BSD_ADVERT + "4." + BSD_NAMES.format("the University"): ["BSD-4-Clause"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0\nInternational License.": ["CC-BY-SA-4.0"],
+    }
+    rows = [(i, "\n".join((comment + line).rstrip() for line in text.split("\n"))) for i, text in enumerate(texts)]
+    got = {r.doc_id: r.licences for r in licences.find_licences(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
+def test_licence_sentences_are_in_the_form_that_texts_are_brought_to(spark):
+    forms = [(form,) for forms in licences.SENTENCES.values() for form in forms]
+    found = spark.createDataFrame(forms, "form string").select("form", licences.sentences(F.col("form")).alias("parts"), licences.plain(F.col("form")).alias("plain"))
+    assert [r.form for r in found.collect() if r.parts != [r.form] or r.plain != r.form] == []
+
+
 def test_every_licence_sentence_has_a_hint_and_a_rule():
     for name, forms in licences.SENTENCES.items():
         assert all(any(h in form for h in licences.HINTS) for form in forms), name
