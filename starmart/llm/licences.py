@@ -137,25 +137,21 @@ def find_licences(docs: DataFrame) -> DataFrame:
     """Adds ``licence_sentences``, the identifiers of the known sentences in
     the order of the text, and ``licences``, those whose rule they meet.
 
-    Sentences end at a stop, colon or semicolon.  Texts are read both with sentences that
-    run over lines, as in licence texts, and with each line by itself, as with
-    short notices; the reading that knows more sentences counts.  Up to three
-    other sentences may stand between those of a rule, such as a list of
-    names.  The longer BSD licences are not also reported as the two-clause one.
-    A NULL or empty text has neither; rows are judged one by one.  Columns of these names are
+    Sentences end at a stop, colon or semicolon.  Each is looked up as a whole,
+    as licence texts run over lines, and line by line, as short notices often
+    have no stop; what either shows counts.  Up to three other sentences may
+    stand between those of a rule, such as a list of names.  The longer BSD
+    licences are not also reported as the two-clause one.  A NULL or empty text
+    has neither; rows are judged one by one.  Columns of these names are
     replaced."""
     text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
     known = F.create_map(*(F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (form, name)))
-    # a licence's sentences run over lines, a notice takes one: look at both
-    by_line, wrapped = sentences(F.regexp_replace(text, "\n", "\n\n")), sentences(text)
-    name = lambda s: F.when(hinted(s), F.coalesce(F.element_at(known, plain(s)), F.lit("-"))).otherwise("-")
-    count = lambda names: F.size(F.filter(names, lambda x: x != "-"))
-    named = docs.withColumn("_lower", hinted(text))
-    named = named.withColumns({
-        "_lines": F.when(F.col("_lower"), F.transform(by_line, name)),
-        "_wrapped": F.when(F.col("_lower"), F.transform(wrapped, name)),
-    })
-    named = named.withColumn("_names", F.when(count(F.col("_wrapped")) > count(F.col("_lines")), F.col("_wrapped")).otherwise(F.col("_lines")))
+    name = lambda s: F.when(hinted(s), F.element_at(known, plain(s)))
+    read = lambda s: F.struct(F.array_compact(F.transform(F.split(s, "\n"), name)).alias("lines"), name(s).alias("whole"))
+    both = lambda x: F.when(x["whole"].isNull() | F.array_contains(x["lines"], x["whole"]), x["lines"]).otherwise(F.array_append(x["lines"], x["whole"]))
+    names = F.transform(F.transform(sentences(text), read), both)
+    names = F.flatten(F.transform(names, lambda x: F.when(F.size(x) > 0, x).otherwise(F.array(F.lit("-")))))
+    named = docs.withColumn("_names", F.when(hinted(text), names))
     named = named.withColumn("_row", F.concat(F.lit(" "), F.array_join("_names", " "), F.lit(" ")))
     gap = r" (?:- ){0,3}"
     unless = {licence: f"(?!(?:- ){{0,3}}(?:{'|'.join(names)}) )" for licence, names in UNLESS_FOLLOWED.items()}
@@ -164,4 +160,4 @@ def find_licences(docs: DataFrame) -> DataFrame:
     return named.withColumns({
         "licence_sentences": F.coalesce(F.filter("_names", lambda x: x != "-"), F.array().cast("array<string>")),
         "licences": F.when(F.col("_row").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*found))),
-    }).drop("_lower", "_lines", "_wrapped", "_names", "_row")
+    }).drop("_names", "_row")

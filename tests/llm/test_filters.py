@@ -181,6 +181,17 @@ def test_standard_headers(spark, comment):
     assert [got[i] for i in range(len(texts))] == list(texts.values())
 
 
+@pytest.mark.parametrize(("text", "found"), [
+    ("Texts licensed under CC BY 4.0\nSee below for the code\n\n" + MIT, ["MIT", "CC-BY-4.0"]),
+    ("Texts licensed under CC BY 4.0\nFonts licensed under the ISC License\nData released under CC0\n" + MIT, ["MIT", "ISC", "CC0-1.0", "CC-BY-4.0"]),
+    ("Copyright (c) 2020, Someone\nAll rights reserved.\n\n" + BSD, ["BSD-2-Clause", "all rights reserved"]),
+    (BSD + "3." + BSD_NAMES.format("Someone") + "\n\nParts of it:\n\n" + BSD, ["BSD-2-Clause", "BSD-3-Clause"]),
+])
+def test_notices_and_licence_texts_in_one_document(spark, text, found):
+    row = licences.find_licences(spark.createDataFrame([(1, text)], "doc_id int, text string")).first()
+    assert row.licences == found
+
+
 def test_licence_sentences_are_in_the_form_that_texts_are_brought_to(spark):
     forms = [(form,) for forms in licences.SENTENCES.values() for form in forms]
     found = spark.createDataFrame(forms, "form string").select("form", licences.sentences(F.col("form")).alias("parts"), licences.plain(F.col("form")).alias("plain"))
