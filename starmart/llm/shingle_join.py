@@ -143,20 +143,16 @@ def connected(links: DataFrame) -> DataFrame:
         state, down = new, tied(tied(down, True), False)
 
 
-def similar_texts(docs: DataFrame, similarity: float = 0.8, recall: float = 0.9999) -> DataFrame:
-    """For every row: ``class_id``, the smallest doc_id of its group;
-    ``n_links``, how many other texts are alike to at least ``similarity``
-    (Jaccard, on sets of five-word runs in lower case); and ``n_copies``, how
-    many other rows have the same text.
+def _keyed(docs: DataFrame) -> DataFrame:
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return docs.select("doc_id", text.alias("text"), F.unhex(F.md5(text)).alias("key"))
 
-    Groups hold all rows joined by links or equal texts.  Pairs at exactly
-    ``similarity`` are found with probability ``recall``, closer ones with
-    more; none reported is less alike.  NULL counts as an empty text; texts
-    without words equal each other and are like no others.  Rows without a
-    doc_id take part, and are a group's id only if none has one."""
+
+def _grouped_texts(docs: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """For each different text (its hash is ``key``): the number of rows n, the
+    ``first`` doc_id, n_links and the ``group``, which is NULL without words."""
     bands, rows = choose_bands(similarity, recall)
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    keyed = docs.select("doc_id", text.alias("text"), F.unhex(F.md5(text)).alias("key"))
+    keyed = _keyed(docs)
 
     def sign(batches):
         for batch in batches:
@@ -217,10 +213,38 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99
     copies = keyed.select("doc_id", "key").groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"))
     grouped = signed.select("key", "id").join(links, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")
     texts = copies.join(grouped.select("key", "n_links", F.coalesce("least", "id").alias("group")), "key", "left")
-    texts = materialize(texts, "texts")
+    return materialize(texts, "texts")
+
+
+def similar_texts(docs: DataFrame, similarity: float = 0.8, recall: float = 0.9999) -> DataFrame:
+    """For every row: ``class_id``, the smallest doc_id of its group;
+    ``n_links``, how many other texts are alike to at least ``similarity``
+    (Jaccard, on sets of five-word runs in lower case); and ``n_copies``, how
+    many other rows have the same text.
+
+    Groups hold all rows joined by links or equal texts.  Pairs at exactly
+    ``similarity`` are found with probability ``recall``, closer ones with
+    more; none reported is less alike.  NULL counts as an empty text; texts
+    without words equal each other and are like no others.  Rows without a
+    doc_id take part, and are a group's id only if none has one."""
+    texts = _grouped_texts(docs, similarity, recall)
     classes = texts.filter("group is not null").groupBy("group").agg(F.min("first").alias("class_id"))
     texts = texts.join(classes, "group", "left").select(
         "key", F.when(F.col("group").isNull(), F.col("first")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"), (F.col("n") - 1).alias("n_copies"),
     )
-    return keyed.select("doc_id", "key").join(texts, "key").drop("key")
+    return _keyed(docs).select("doc_id", "key").join(texts, "key").drop("key")
+
+
+def one_of_each_group(docs: DataFrame, similarity: float = 0.8, recall: float = 0.9999) -> DataFrame:
+    """Exactly one row of each group that ``similar_texts`` finds: one with the
+    smallest doc_id, or any if none has one.  Different texts without words are
+    groups of their own."""
+    row = lambda doc_id, key: F.concat(key, F.coalesce(F.concat(F.lit("="), doc_id.cast("string")), F.lit("")).cast("binary"))
+    texts = _grouped_texts(docs, similarity, recall)
+    wordless = F.when(F.col("group").isNull(), F.col("key"))
+    chosen = texts.groupBy("group", wordless.alias("wordless")).agg(F.min(F.struct(F.col("first").isNull().alias("no_id"), "first", "key")).alias("x"))
+    chosen = chosen.select(row(F.col("x.first"), F.col("x.key")).alias("_row"))
+    key = F.unhex(F.md5(F.coalesce(F.col("text").cast("string"), F.lit(""))))
+    # rows of equal doc_id and text are told apart by nothing, so they are combined
+    return docs.withColumn("_row", row(F.col("doc_id"), key)).join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).select(*(f"`{c}`" for c in docs.columns))

@@ -39,3 +39,10 @@ def test_one_of_each_group_of_similar_documents_stays(spark):
     texts = [(3, prose(1, 100)), (2, prose(1, 100)), (5, prose(1, 100) + " more"), (None, prose(2, 100)), (7, prose(3, 100)), (8, None), (9, "")]
     docs = spark.createDataFrame(texts, "doc_id bigint, text string")
     assert {r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()} == {2, None, 7, 8}
+
+
+def test_repeated_rows_and_rows_without_id_stay_once(spark):
+    texts = [(1, prose(1, 100)), (1, prose(1, 100)), (None, prose(1, 100)), (None, prose(2, 100)), (None, prose(2, 100)), (None, prose(2, 100) + " more"), (None, prose(3, 100)), (4, prose(4, 100)), (4, prose(5, 100))]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(3)
+    left = [(r.doc_id, r.text[:40]) for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted([(1, prose(1, 100)[:40]), (None, prose(2, 100)[:40]), (None, prose(3, 100)[:40]), (4, prose(4, 100)[:40]), (4, prose(5, 100)[:40])], key=str)
