@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from starmart.llm import contamination, line_rules, line_templates, packing, shingle_join
 from starmart.operators.materialize import materialize
 
+#: The quality rules ask as many words of a document.
+LEAST_WORDS = 50
+
 
 def _with_text(docs: DataFrame, text: Column, like: list[str]) -> DataFrame:
     """Documents with a new text, its length brought up to date."""
@@ -25,15 +28,16 @@ def _with_text(docs: DataFrame, text: Column, like: list[str]) -> DataFrame:
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Takes out bad lines, and documents that are short, repetitive or lose
     most of their text."""
-    kept = line_rules.clean_lines(docs).filter("kept")
+    kept = line_rules.clean_lines(docs, min_words=LEAST_WORDS).filter("kept")
     return _with_text(kept, F.col("clean_text"), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Takes out lines that earlier documents have, and documents of which less
-    than a fifth is left: those are copies, and the rest would be scraps."""
+    """Takes out lines that earlier documents have, and what is left of copies:
+    less than a fifth of the document, and fewer words than a document needs."""
     found = line_templates.drop_recurring_lines(docs)
-    kept = found.filter("5 * (n_words - n_dropped_words) >= n_words and n_words > 0")
+    left = F.col("n_words") - F.col("n_dropped_words")
+    kept = found.filter((left > 0) & ((5 * left >= F.col("n_words")) | (left >= LEAST_WORDS)))
     return _with_text(kept, F.col("clean_text"), docs.columns)
 
 

@@ -46,3 +46,10 @@ def test_repeated_rows_and_rows_without_id_stay_once(spark):
     docs = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(3)
     left = [(r.doc_id, r.text[:40]) for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()]
     assert sorted(left, key=str) == sorted([(1, prose(1, 100)[:40]), (None, prose(2, 100)[:40]), (None, prose(3, 100)[:40]), (4, prose(4, 100)[:40]), (4, prose(5, 100)[:40])], key=str)
+
+
+def test_own_words_among_shared_passages_stay(spark):
+    shared, own = prose(1, 1000), prose(2, 100)
+    docs = spark.createDataFrame([(1, shared, 0), (2, f"{shared}\n{own}", 0), (3, f"{shared}\nA few words of its own.", 0)], "doc_id bigint, text string, n_chars bigint")
+    left = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert left == {1: shared, 2: own}
