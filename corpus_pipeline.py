@@ -17,6 +17,8 @@ from starmart.operators.materialize import materialize
 
 #: The quality rules ask as many words of a document.
 LEAST_WORDS = 50
+#: So many words in a row that a benchmark item has too are taken from it.
+PASSAGE_WORDS = 10
 
 
 def _with_text(docs: DataFrame, text: Column, like: list[str]) -> DataFrame:
@@ -48,9 +50,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cuts passages of benchmark items out of the texts; documents that are
-    nothing else go."""
+    nothing else go.  Items shorter than a passage, such as "yes", are common
+    words and no sign of copying."""
     benchmark = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
-    found = contamination.find_benchmark(docs, benchmark).filter("n_hit < n_words")
+    long = benchmark.filter(F.regexp_count("text", F.lit(contamination.WORD_PATTERN)) >= PASSAGE_WORDS)
+    found = contamination.find_benchmark(docs, long, window=PASSAGE_WORDS).filter("n_hit < n_words")
     text = F.when(F.size("spans") > 0, contamination.without_spans(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
     return _with_text(found, text, docs.columns)
 

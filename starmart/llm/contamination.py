@@ -25,7 +25,8 @@ from starmart.llm.tokens import in_slices
 
 #: Letters become lower case; ASCII other than letters and digits parts words.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
-WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
+WORD_PATTERN = "[0-9A-Za-z\x80-\U0010ffff]+"
+WORD = re.compile(WORD_PATTERN)
 GAP, FIRST_CODE = 1, 2  # 0 ends the indexed text
 ADDED = T.StructType([
     T.StructField("n_words", T.LongType()),

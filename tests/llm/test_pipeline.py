@@ -53,3 +53,12 @@ def test_own_words_among_shared_passages_stay(spark):
     docs = spark.createDataFrame([(1, shared, 0), (2, f"{shared}\n{own}", 0), (3, f"{shared}\nA few words of its own.", 0)], "doc_id bigint, text string, n_chars bigint")
     left = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
     assert left == {1: shared, 2: own}
+
+
+def test_short_benchmark_items_are_not_cut_out(spark, scratch):
+    passage = "Été comes once a year, and it's warm then in June."  # twelve words
+    text = f"They said yes to it.\n{passage}\nThe answer was yes again."
+    spark.createDataFrame([(1, "yes"), (2, passage), (3, None)], "item_id int, text string").write.parquet(f"{scratch}/short/benchmark.parquet")
+    docs = spark.createDataFrame([(1, text, 0), (2, "Yes", 0)], "doc_id bigint, text string, n_chars bigint")
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_benchmark(spark, docs, f"{scratch}/short").collect()}
+    assert set(left) == {1, 2} and left[1].count("yes") == 2 and "June" not in left[1] and left[2] == "Yes"
