@@ -9,7 +9,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import contamination, hidden_markov, licences, line_rules, line_templates, packed_ids, packing, quality_score, sharding, shingle_join
+from starmart.llm import (
+    contamination, exact_copies, hidden_markov, lexical_search, licences, line_rules, line_templates, packed_ids, packing, quality_score,
+    sharding, shingle_join,
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,3 +88,14 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of each document, learnt from six sevenths of them."""
     fold = F.crc32(F.col("doc_id").cast("string")) % 7
     return hidden_markov.score_texts(read_table(spark, data_dir, "documents"), fold == 2)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, which one stays of those with the same text."""
+    found = exact_copies.exact_copies(spark, f"{data_dir.rstrip('/')}/documents.parquet")
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
