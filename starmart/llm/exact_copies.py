@@ -11,6 +11,7 @@ themselves.  Everything is DataFrame functions and Spark's own state store."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,7 +43,9 @@ def remember(spark: SparkSession, documents: str, folder: str, digest: Callable[
 
     A call that was stopped is made good by the next one."""
     schema = spark.read.parquet(documents).schema
-    arriving = spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(documents)
+    # A stream takes a single file, as well as a folder, if its path is a pattern.
+    pattern = re.sub(r"([^/])/*$", r"[\1]", documents)
+    arriving = spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(pattern)
     seen = placed(arriving, digest).groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.max("at").alias("stays"))
 
     def store(batch: DataFrame, number: int) -> None:

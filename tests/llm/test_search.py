@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -93,7 +94,9 @@ def test_equal_texts_of_files_that_arrive_later(spark, scratch, no_docs):
 
 
 def test_equal_documents_of_a_folder(spark, scratch, odd_docs, odd_texts):
-    odd_docs.write.parquet(f"{scratch}/equal/documents.parquet")
+    """The documents are one file here."""
+    os.makedirs(f"{scratch}/equal")
+    odd_docs.toPandas().to_parquet(f"{scratch}/equal/documents.parquet")
     rows = jobs.equal_documents(spark, f"{scratch}/equal/").collect()
     assert Counter((r.doc_id, r.keep_id, r.group_size, r.text_sha256) for r in rows) == copies(odd_texts)
 
