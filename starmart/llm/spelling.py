@@ -25,7 +25,7 @@ from starmart.operators.materialize import materialize
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 0xC0 else 32 for c in range(256))
 END = "$"
 #: Different words that a task remembers before it passes their counts on.
-MOST_WORDS = 400_000
+MOST_WORDS = 150_000
 
 
 def folded(text: str | None) -> bytes:
