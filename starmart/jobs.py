@@ -90,6 +90,12 @@ def quarantine_bad_song_files(spark: SparkSession, data_dir: str, warehouse: War
     return wh.table("song_file_rejects")
 
 
+def log_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys and value types of arriving log lines against those the load maps."""
+    lines, paths, _ = _raw_inputs(spark, data_dir)
+    return quality.log_schema_drift(lines, paths)
+
+
 def load_staging(spark: SparkSession, data_dir: str, max_bad: int | None = None,
                  warehouse: Warehouse | None = None) -> DataFrame:
     """Appends all raw log lines, then all song files, to the staging tables."""

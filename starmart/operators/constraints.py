@@ -41,9 +41,10 @@ def coerce_to_schema(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*out)
 
 
-def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Casts and orders columns as the table declares and enforces NOT NULL."""
-    typed = df.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns])
+def conform(df: DataFrame, spec: TableSpec, without: str | None = None) -> DataFrame:
+    """Casts and orders columns as the table declares and enforces NOT NULL;
+    the column ``without`` is left out."""
+    typed = df.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns if c != without])
     return enforce_not_null(typed, spec.not_null, spec.name)
 
 

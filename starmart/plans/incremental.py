@@ -1,23 +1,26 @@
-"""Incremental loads: newly arrived log files into staging and the fact,
-and newly delivered song files into the song dimension.
-
-The event load is restartable.  Each load first records its file set in a
-journal (``event_loads``); its staged rows go to their own partition of
-``staging_event_loads`` (replaced, not appended, when a load is resumed);
-facts are added only when no stored fact has the same eight values; and
-the files are marked applied last.  A stop at any point is repaired by
-the next run, which first finishes journalled loads that were not marked
-applied, so every file is applied once and no fact is stored twice.
+"""Incremental loads: newly arrived log and song files into the staging
+tables and the star, and newly delivered songs into the song dimension.
+
+Loads are restartable.  Each first records its file set in a journal; its
+staged rows are a part of their own of the staging tables, which the batch
+job fills too (replaced, not appended, when a load is resumed); star rows are
+added only where no stored row has the same values; and the files are marked
+applied last.  A stop at any point is repaired by the next run, which first
+finishes journalled loads that were not marked applied, so every file is
+applied once and no star row is stored twice.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import whole_units_decimal
+from starmart.operators.constraints import coerce_to_schema
 from starmart.operators.keys import assign_row_ids
 from starmart.operators.materialize import materialize
 from starmart.plans import star
@@ -25,97 +28,166 @@ from starmart.plans.pipeline import LOAD_STATE, next_songplay_id
 from starmart.sources import events as event_source
 from starmart.sources import songs as song_source
 from starmart.sources.tables import Warehouse, replace_partition
-from starmart.spec import SONGPLAYS, SONGS, STAGING_EVENTS
+from starmart.spec import ALL_TABLES, ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS, TableSpec
 
-JOURNAL, APPLIED, STAGED, REJECTS = LOAD_STATE
+JOURNAL, APPLIED, REJECTS, RECORD_REJECTS = LOAD_STATE
+#: The load that stands for everything staged before incremental loads began.
+INITIAL = "initial"
 
 
-def _ensure_tables(wh: Warehouse, with_fact: bool = True) -> None:
-    spark = wh.spark
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.name(JOURNAL)} (load_id string, path string) USING parquet")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.name(APPLIED)} (load_id string, path string) USING parquet")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {wh.name(STAGED)} ({STAGING_EVENTS.ddl()}, load_id string) "
-        "USING parquet PARTITIONED BY (load_id)"
-    )
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {wh.name(REJECTS)} (path string, line_no int, line string, reason string, "
-        "load_id string) USING parquet PARTITIONED BY (load_id)"
-    )
-    if with_fact:
-        wh.create_table(SONGPLAYS)
+def _ensure_tables(wh: Warehouse) -> None:
+    for name in (JOURNAL, APPLIED):
+        wh.spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.name(name)} (load_id string, path string) USING parquet")
+    for name, place in ((REJECTS, "path string, line_no int, line string"), (RECORD_REJECTS, "path string, record_no int")):
+        wh.spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.name(name)} ({place}, reason string, load_id string) USING parquet PARTITIONED BY (load_id)")
+    wh.create_tables(ALL_TABLES)
 
 
 def seed_state(wh: Warehouse, staged_events: DataFrame, songplays: DataFrame) -> None:
     """Stores events already staged and their facts as the starting state."""
-    _ensure_tables(wh, with_fact=False)
-    replace_partition(staged_events.select(*STAGING_EVENTS.column_names), wh.name(STAGED), load_id="initial")
+    wh.replace_load(STAGING_EVENTS, coerce_to_schema(staged_events, STAGING_EVENTS), INITIAL)
     wh.append(SONGPLAYS, songplays)
 
 
 def staging_events(wh: Warehouse) -> DataFrame:
     """All staged event rows over every load."""
-    return wh.table(STAGED).select(*STAGING_EVENTS.column_names)
+    return wh.rows(STAGING_EVENTS)
 
 
-def new_facts(wh: Warehouse, events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Facts of ``events`` that no stored fact already holds.
+def not_stored(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Candidates that equal no stored row (NULLs are equal).  The stored rows
+    are first cut down to those that some candidate equals, so the large side
+    is at most scanned and never sorted against all of itself."""
+    same = lambda a, b: reduce(and_, (a[c].eqNullSafe(b[c]) for c in candidates.columns))
+    present = stored.select(*candidates.columns).join(candidates, same(stored, candidates), "left_semi")
+    return candidates.join(present, same(candidates, present), "left_anti")
+
 
-    Only stored facts of the same days are read; they are semi-joined with
-    the new fact keys, which is the small side."""
-    candidates = materialize(star.fact_rows(events, catalog), "new-facts")
-    stored = wh.table(SONGPLAYS.name)
+def facts_not_stored(wh: Warehouse, facts: DataFrame) -> DataFrame:
+    """Distinct ``facts`` (without ids) that the fact table lacks; only stored
+    facts of the same days are read."""
+    candidates = materialize(facts.distinct(), "new-facts")
     # Whole partitions are left unread by naming the days, of which there are few.
     day = F.col(SONGPLAYS.date_partition[0])
     days = [r[0] for r in candidates.select(F.to_date("start_time")).distinct().collect()]
-    stored = stored.where(day.isin([d for d in days if d is not None]) | (day.isNull() & F.lit(None in days)))
-    stored = stored.select(*star.FACT_COLUMNS)
-    keys = star.FACT_COLUMNS
-
-    def same(a, b):
-        cond = None
-        for c in keys:
-            e = a[c].eqNullSafe(b[c])
-            cond = e if cond is None else cond & e
-        return cond
-
-    present = stored.join(candidates, same(stored, candidates), "left_semi")
-    return candidates.join(present, same(candidates, present), "left_anti")
+    stored = wh.table(SONGPLAYS.name).where(day.isin([d for d in days if d is not None]) | (day.isNull() & F.lit(None in days)))
+    return not_stored(candidates, stored)
+
+
+def new_facts(wh: Warehouse, events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Facts of ``events`` that no stored fact already holds."""
+    return facts_not_stored(wh, star.matched_plays(events, catalog))
+
+
+def add_facts(wh: Warehouse, fresh: DataFrame) -> None:
+    wh.append(SONGPLAYS, assign_row_ids(fresh, "songplay_id", star.FACT_COLUMNS, start=next_songplay_id(wh)))
 
 
-def _apply_load(wh: Warehouse, load_id: str, lines: DataFrame, jsonpaths: DataFrame, catalog: DataFrame) -> None:
-    spark = wh.spark
-    paths = wh.table(JOURNAL).where(F.col("load_id") == load_id).select("path")
-    mine = lines.join(paths, "path", "left_semi")
-    parsed = materialize(event_source.parse_event_lines(mine, jsonpaths), "incremental-lines")
-    replace_partition(event_source.good_event_rows(parsed), wh.name(STAGED), load_id=load_id)
+def _stage_events(wh: Warehouse, load_id: str, lines: DataFrame, jsonpaths: DataFrame, paths: DataFrame) -> None:
+    parsed = event_source.parse_event_lines(lines.join(paths, "path", "left_semi"), jsonpaths, guard=False)
+    parsed = materialize(parsed, "incremental-lines")
+    wh.replace_load(STAGING_EVENTS, event_source.good_event_rows(parsed), load_id)
     replace_partition(event_source.bad_event_lines(parsed), wh.name(REJECTS), load_id=load_id)
-    fresh = new_facts(wh, event_source.good_event_rows(parsed), catalog)
-    start = next_songplay_id(wh)
-    wh.append(SONGPLAYS, assign_row_ids(fresh, "songplay_id", star.FACT_COLUMNS, start=start))
-    wh.append_rows(APPLIED, paths.select(F.lit(load_id).alias("load_id"), "path"))
 
 
-def incremental_event_load(wh: Warehouse, lines: DataFrame, jsonpaths: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Applies every arrived log file not applied before and returns the
-    stored song-play fact.  Safe to rerun: a second run with the same files
-    changes nothing."""
+def _stage_songs(wh: Warehouse, load_id: str, files: DataFrame, paths: DataFrame) -> None:
+    parsed = song_source.parse_song_files(files.join(paths, "path", "left_semi"), guard=False)
+    parsed = materialize(parsed.drop("content"), "incremental-songs")
+    wh.replace_load(STAGING_SONGS, song_source.good_song_rows(parsed), load_id)
+    replace_partition(song_source.bad_song_records(parsed), wh.name(RECORD_REJECTS), load_id=load_id)
+
+
+def _apply_files(wh: Warehouse, arrived: DataFrame, apply) -> None:
+    """Runs ``apply(load_id, paths)`` for loads that an earlier run left
+    unfinished, then for the ``arrived`` paths that no load has."""
     _ensure_tables(wh)
-    journal = wh.table(JOURNAL)
-    applied = wh.table(APPLIED)
-    unfinished = [r.load_id for r in journal.select("load_id").distinct()
-                  .join(applied.select("load_id").distinct(), "load_id", "left_anti").collect()]
-    for load_id in unfinished:
-        _apply_load(wh, load_id, lines, jsonpaths, catalog)
-    arrived = lines.select("path").distinct()
-    pending = arrived.join(wh.table(JOURNAL).select("path"), "path", "left_anti")
-    if pending.limit(1).count() > 0:
+
+    def finish(load_id: str) -> None:
+        paths = wh.table(JOURNAL).where(F.col("load_id") == load_id).select("path")
+        apply(load_id, paths)
+        wh.append_rows(APPLIED, paths.select(F.lit(load_id).alias("load_id"), "path"))
+
+    applied = wh.table(APPLIED).select("load_id")
+    for row in wh.table(JOURNAL).select("load_id").distinct().join(applied, "load_id", "left_anti").collect():
+        finish(row.load_id)
+    pending = arrived.distinct().join(wh.table(JOURNAL).select("path"), "path", "left_anti")
+    pending = materialize(pending, "journal")
+    if not pending.isEmpty():
         load_id = uuid.uuid4().hex
-        wh.append_rows(JOURNAL, materialize(pending.select(F.lit(load_id).alias("load_id"), "path"), "journal"))
-        _apply_load(wh, load_id, lines, jsonpaths, catalog)
+        wh.append_rows(JOURNAL, pending.select(F.lit(load_id).alias("load_id"), "path"))
+        finish(load_id)
+
+
+def incremental_event_load(wh: Warehouse, lines: DataFrame, jsonpaths: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Applies every arrived log file not applied before to the staged events
+    and the fact, and returns the stored fact.  Safe to rerun: a second run
+    with the same files changes nothing.  Dimensions are left as they are; use
+    ``incremental_star_load`` to keep all of the star up to date."""
+
+    def apply(load_id: str, paths: DataFrame) -> None:
+        _stage_events(wh, load_id, lines, jsonpaths, paths)
+        staged = wh.table(STAGING_EVENTS.name).where(F.col("load_id") == load_id)
+        add_facts(wh, new_facts(wh, staged, catalog))
+
+    _apply_files(wh, lines.select("path"), apply)
     return wh.rows(SONGPLAYS)
 
 
+# --- the whole star -----------------------------------------------------------------
+
+def update_star(wh: Warehouse, load_id: str) -> None:
+    """Brings the star up to date with the staged rows of one load.
+
+    New plays are matched to all songs, and earlier plays to the songs that
+    only this load brought.  Every step adds just what is missing, so it can be
+    repeated."""
+    new, old = F.col("load_id") == load_id, F.col("load_id") != load_id
+    events, songs = wh.table(STAGING_EVENTS.name), wh.table(STAGING_SONGS.name)
+    matched = star.matched_plays(events.where(new), songs)
+    match = ["title", "artist_name", "song_id", "artist_id"]
+    added = star.playable_songs(songs.where(new)).join(star.playable_songs(songs.where(old)).select(*match), match, "left_anti")
+    added = materialize(added.dropDuplicates(match), "added-songs")
+    if not added.isEmpty():
+        matched = matched.union(star.matched_plays(events.where(old), added))
+    add_facts(wh, facts_not_stored(wh, matched))
+    for spec, rows in (
+        (USERS, star.dim_users(events.where(new))),
+        (SONGS, star.dim_songs(songs.where(new))),
+        (ARTISTS, star.dim_artists(songs.where(new))),
+        (TIME, star.dim_time(events.where(new))),
+    ):
+        fresh = materialize(not_stored(materialize(rows, f"new-{spec.name}"), wh.table(spec.name)), f"missing-{spec.name}")
+        if not fresh.isEmpty():
+            wh.append(spec, fresh)
+
+
+def table_sizes(wh: Warehouse, specs: tuple[TableSpec, ...] = ALL_TABLES) -> dict[str, int]:
+    return {spec.name: wh.row_count(spec.name) if wh.exists(spec.name) else 0 for spec in specs}
+
+
+def incremental_star_load(wh: Warehouse, lines: DataFrame, jsonpaths: DataFrame, song_files: DataFrame) -> DataFrame:
+    """The nightly job: adds newly arrived log and song files to the staging
+    tables and brings all five star tables up to date, so that the star equals
+    one built from everything staged.  Stored facts keep their ids.
+
+    Returns, for each of the seven tables, its rows before and after and the
+    different values of its declared key.  Bad lines and records are set aside
+    with their reason and stop nothing.  Safe to rerun."""
+    before = table_sizes(wh)
+
+    def apply(load_id: str, paths: DataFrame) -> None:
+        _stage_events(wh, load_id, lines, jsonpaths, paths)
+        _stage_songs(wh, load_id, song_files, paths)
+        update_star(wh, load_id)
+
+    _apply_files(wh, lines.select("path").union(song_files.select("path")), apply)
+    rows = []
+    for spec in ALL_TABLES:
+        keys = F.count_distinct(spec.primary_key) if spec.primary_key else F.lit(None)
+        rows.append((spec.name, before[spec.name], *wh.table(spec.name).agg(F.count(F.lit(1)), keys).first()))
+    return wh.spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, distinct_keys bigint")
+
+
 # --- song catalog merge -----------------------------------------------------------
 
 SONG_REJECTS = "song_file_rejects"

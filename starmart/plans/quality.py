@@ -3,9 +3,10 @@ checks, catalog conflicts, feed profiles, repeats and late log lines."""
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import format_second, utc_date
@@ -193,3 +194,51 @@ def late_log_lines(lines: DataFrame) -> DataFrame:
         )
         .where(F.col("late_lines") > 0)
     )
+
+
+# --- keys of arriving log lines ---------------------------------------------------------
+
+#: The first step of a JSON path: $['key'], $["key"] or $.key.
+FIRST_STEP = re.compile(r"""^\$(?:\['((?:[^'\\]|\\.)*)'\]|\["((?:[^"\\]|\\.)*)"\]|\.([^.\[]+))""")
+
+
+def first_key(path: str) -> str | None:
+    """The top-level key at which a JSON path starts."""
+    found = FIRST_STEP.match(path.strip())
+    return next((re.sub(r"\\(.)", r"\1", x) for x in found.groups() if x is not None), None) if found else None
+
+
+def entries_of(line: Column) -> Column:
+    """(key, value) of the top level of a text that is one complete JSON object,
+    repeated keys included; NULL for any other text.
+
+    The text is followed by its length, which goes missing if anything else
+    stands after the object."""
+    length = F.char_length(line)
+    wrapped = F.concat(F.lit('{"entries":'), line, F.lit(',"length":'), length.cast("string"), F.lit("}"))
+    parsed = F.from_json(wrapped, "entries map<string,variant>, length int", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    whole = (parsed["length"] == length) & F.rtrim(line).endswith("}")
+    return F.when(whole, F.map_entries(parsed["entries"]))
+
+
+def log_schema_drift(lines: DataFrame, jsonpaths: DataFrame) -> DataFrame:
+    """Keys of the log lines with the types of their values: how many lines and
+    files have them, and whether the load maps them.  Mapped keys that no line
+    has are listed as 'absent'.  Lines that aren't one JSON object are left out.
+
+    Keys come from the lines themselves, so new ones show up by name."""
+    # The path file is configuration with a row for each staging column.
+    mapped = sorted({first_key(r.json_path) for r in jsonpaths.select("json_path").collect()} - {None})
+
+    def json_type(value: Column) -> Column:
+        kind = F.schema_of_variant(value)
+        named = F.when(value.isNull() | (kind == "VOID"), "null").when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+        return named.when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number")
+
+    # A key repeated within a line counts once for each type it has there.
+    typed = F.transform(entries_of(F.col("line")), lambda x: F.struct(x["key"].alias("key"), json_type(x["value"]).alias("json_type")))
+    per_line = lines.select("path", F.inline(F.array_distinct(typed))).groupBy("path", "key", "json_type").agg(F.count(F.lit(1)).alias("lines"))
+    found = per_line.groupBy("key", "json_type").agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("files"))
+    keys = lines.sparkSession.createDataFrame([(k,) for k in mapped], "key string")
+    absent = keys.join(found, "key", "left_anti").select("key", F.lit("absent").alias("json_type"), F.lit(0).cast("bigint").alias("lines"), F.lit(0).cast("bigint").alias("files"))
+    return found.union(absent).withColumn("mapped", F.col("key").isin(mapped))

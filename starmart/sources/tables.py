@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.constraints import conform
+from starmart.operators.keys import assign_row_ids
+from starmart.operators.materialize import materialize
+from starmart.session import settings
 from starmart.spec import TableSpec
 
 
@@ -71,9 +74,9 @@ class Warehouse:
     def create_table(self, spec: TableSpec) -> None:
         """CREATE TABLE IF NOT EXISTS with the declared columns and layout."""
         layout, ddl = "", spec.ddl()
-        if spec.date_partition:
-            ddl += f", `{spec.date_partition[0]}` date"
-            layout += f" PARTITIONED BY ({spec.date_partition[0]})"
+        if spec.partition:
+            ddl += f", `{spec.partition}` {'date' if spec.date_partition else 'string'}"
+            layout += f" PARTITIONED BY ({spec.partition})"
         if spec.bucket_by:
             sort = f" SORTED BY ({', '.join(spec.sort_by)})" if spec.sort_by else ""
             layout += f" CLUSTERED BY ({spec.bucket_by}){sort} INTO {self.bucket_count(spec)} BUCKETS"
@@ -111,12 +114,74 @@ class Warehouse:
             return df.orderBy(*[F.col(c).asc_nulls_first() for c in spec.sort_by])
         return df
 
-    def append(self, spec: TableSpec, df: DataFrame) -> None:
-        """INSERT INTO: columns by position as declared, NOT NULL enforced."""
+    def append(self, spec: TableSpec, df: DataFrame, load_id: str = "batch") -> None:
+        """Adds rows given with the declared column names, NOT NULL enforced.
+        Staged rows become part of the load ``load_id``."""
         typed = conform(df, spec)
         self.create_table(spec)
+        if spec.load_partition:
+            typed = typed.withColumn(spec.load_partition, F.lit(load_id))
         self.laid_out(spec, typed).write.insertInto(self.name(spec.name))
 
+    def replace_load(self, spec: TableSpec, df: DataFrame, load_id: str) -> None:
+        """Makes ``df`` the staged rows of one load; others are not touched."""
+        self.create_table(spec)
+        replace_partition(conform(df, spec), self.name(spec.name), **{spec.load_partition: load_id})
+
+    def insert_select(self, spec: TableSpec, columns: list[str], result: DataFrame) -> None:
+        """INSERT INTO table (columns) SELECT: the n-th column of ``result`` fills
+        the n-th of ``columns``, whatever it is called, converted to its type.
+
+        An identity column that is not listed gets ids above the stored ones,
+        in the order of the other columns; other unlisted columns are NULL.  A
+        list that doesn't fit the result or the table, or NULL in a required
+        column, fails and adds nothing.  Two inserts at the same time could
+        give the same ids, so run them one after the other."""
+        unknown = [c for c in columns if c not in spec.column_names]
+        if unknown or len(set(columns)) != len(columns):
+            raise ValueError(f"{spec.name}: the column list names {unknown or 'a column twice'}")
+        if len(columns) != len(result.columns):
+            raise ValueError(f"{spec.name}: {len(columns)} columns are listed, but the result has {len(result.columns)}")
+        generated = spec.identity if spec.identity not in columns else None
+        rows = result.toDF(*columns)
+        rows = rows.select(*(F.col(c) if c in columns else F.lit(None).alias(c) for c in spec.column_names if c != generated))
+        if generated:
+            # The rows are checked and written to one side before they are numbered.
+            checked = conform(rows, spec, without=generated)
+            rows = assign_row_ids(checked, generated, checked.columns, start=self.next_id(spec))
+        self.append(spec, rows)
+
+    def next_id(self, spec: TableSpec) -> int:
+        """One above the largest stored identity, so that new ids are unique."""
+        top = self.table(spec.name).agg(F.max(spec.identity)).first()[0] if self.exists(spec.name) else None
+        return 0 if top is None else int(top) + 1
+
+    def delete_rows(self, spec: TableSpec, keys: DataFrame) -> int:
+        """Removes the rows whose values in the columns of ``keys`` are among
+        them, and returns how many.  NULL equals no key.
+
+        Only partitions that hold such rows are written anew; a table without
+        partitions is one.  What stays is first written to one side."""
+        stored, part, by = self.table(spec.name), spec.partition, keys.columns
+        found = stored.join(keys, by, "left_semi")
+        hit = found.groupBy(*([part] if part else [])).agg(F.count(F.lit(1)).alias("n")).filter("n > 0").collect()
+        if not hit:
+            return 0
+        if not part:
+            self.overwrite(spec, materialize(stored.join(keys, by, "left_anti"), "remaining"))
+            return hit[0]["n"]
+        values = [r[part] for r in hit]
+        touched = F.col(part).isin([v for v in values if v is not None]) | (F.col(part).isNull() & F.lit(None in values))
+        remaining = materialize(stored.where(touched).join(keys, by, "left_anti").select(*stored.columns), "remaining")
+        with settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+            self.laid_out(spec, remaining).write.insertInto(self.name(spec.name), overwrite=True)
+        left = {r[0] for r in remaining.select(part).distinct().collect()}
+        for value in values:  # partitions of which nothing is left
+            if value not in left:
+                named = "null" if value is None else f"'{value}'"
+                self.spark.sql(f"ALTER TABLE {self.name(spec.name)} DROP IF EXISTS PARTITION (`{part}` = {named})")
+        return sum(r["n"] for r in hit)
+
     def overwrite(self, spec: TableSpec, df: DataFrame) -> None:
         """Replaces the table's rows.  ``df`` must not read the same table;
         checkpoint it first when it does."""

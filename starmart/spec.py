@@ -25,6 +25,13 @@ class TableSpec:
     # (partition column, timestamp column it is the date of): stored tables
     # are split by day so time-range reads skip whole folders.
     date_partition: tuple[str, str] | None = None
+    # Staged rows are kept apart by the load that brought them, so that a
+    # load can be repeated: the name of the column that tells them apart.
+    load_partition: str | None = None
+
+    @property
+    def partition(self) -> str | None:
+        return self.load_partition or (self.date_partition[0] if self.date_partition else None)
 
     @property
     def column_names(self) -> list[str]:
@@ -55,6 +62,7 @@ STAGING_EVENTS = TableSpec(
         ("session_id", "string"), ("song", "string"), ("status", "int"), ("ts", "bigint"),
         ("userAgent", "string"), ("user_id", "string"),
     ),
+    load_partition="load_id",
 )
 
 STAGING_SONGS = TableSpec(
@@ -65,6 +73,7 @@ STAGING_SONGS = TableSpec(
         ("song_id", "string"), ("title", "string"), ("duration", WHOLE), ("year", "int"),
     ),
     not_null=("num_songs", "artist_id", "song_id"),
+    load_partition="load_id",
 )
 
 SONGPLAYS = TableSpec(
