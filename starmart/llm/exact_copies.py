@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.materialize import materialize, remove_at_end, scratch_path
+from starmart.session import settings
 
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -53,14 +54,8 @@ def remember(spark: SparkSession, documents: str, folder: str, digest: Callable[
     def store(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/seen/batch={number}")
 
-    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
-    try:
-        for key, value in STATE_STORE.items():
-            spark.conf.set(key, value)
+    with settings(spark, STATE_STORE):
         run = seen.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", f"{folder}/state").trigger(availableNow=True).start()
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     run.awaitTermination()
     # A digest is stored again whenever it is met; its count only grows.
     stored = spark.read.parquet(f"{folder}/seen")

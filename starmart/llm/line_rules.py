@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 #: The characters between words: space, tab, line feed and the like.
 BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
-#: A sentence ends in one of these.
-SENTENCE_ENDS = ".!?…。！？"
+#: A sentence ends in one of these, in whatever script.
+SENTENCE_ENDS = ".!?…‼⁇⁈⁉。！？｡．﹒﹖﹗।॥؟۔։՜՞።፧፨᙮᠃᠉។៕၊။།༎꓿꘎꘏꣎꣏꩝꩞꩟꯫𑁇𑁈"
+#: Thai and Lao end sentences with a blank.
+UNMARKED_SCRIPTS = "[\u0e00-\u0eff]"
 MARKS = "!?#*$%&|<>=_~^{}[]\\/•·»›"
 SEPARATORS = "|>•·»›"
 #: Links that make up menus; a line of nothing else is navigation.
@@ -79,13 +81,14 @@ def has_notice(text: Column) -> Column:
 def line_fails(line: Column, may_have_notice: Column) -> Column:
     """True for a line with words that breaks a rule:
 
-    * punctuation: no sentence ends in it, or marks other than full stops and
+    * punctuation: no sentence ends in it (in scripts that mark the end), or marks other than full stops and
       commas make up over a tenth of it (three are free);
     * navigation: it has three or more separators of links, or consists of
       menu words;
     * boilerplate: it holds a notice found on every page of a site (looked
       for only where the document ``may_have_notice``)."""
-    unpunctuated = (F.translate(line, SENTENCE_ENDS, "") == line) | (10 * (_count_of(line, MARKS) - 3) > F.char_length(line))
+    endless = (F.translate(line, SENTENCE_ENDS, "") == line) & ~line.rlike(UNMARKED_SCRIPTS)
+    unpunctuated = endless | (10 * (_count_of(line, MARKS) - 3) > F.char_length(line))
     menu = "|".join(MENU_WORDS)
     navigation = (_count_of(line, SEPARATORS) >= 3) | line.rlike(rf"(?i)^\W*(?:(?:{menu})(?:\W+|$))+$")
     return (F.translate(line, BLANKS, "") != "") & (unpunctuated | navigation | (may_have_notice & has_notice(line)))

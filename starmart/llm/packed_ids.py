@@ -114,7 +114,7 @@ def write_packed(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, f
     spec = read_tokenizer(tokenizer_path)
 
     def files(batches):
-        coder = encoder(spec)
+        coder = encoder(spec, 1_000_000)
         bits = max(coder.tokenizer.get_vocab_size() - 1, end_id, 1).bit_length()
         task, number = TaskContext.get().partitionId(), 0
         doc_ids, sizes, ids = [], [], []

@@ -48,16 +48,39 @@ def test_recurring_lines_stay_in_the_first_document(spark, no_docs):
         (1, f"Own words of the first one here.\n{shared}"), (2, f"{shared}\nOwn words of the second one here."), (3, f"Own words of the third one here.\n{edited}"),
         (4, "Joined to its own words of the fourth. " + shared), (5, "Served on 2020-01-02 in 15 ms today."), (6, "Served on 2021-11-12 in 7 ms today."),
         (7, "Yes.\nYes."), (8, "Yes."), (9, None), (None, "Nobody has this line of text."),
+        *((i, f"Served on 2022-02-{i} in {i} ms today.") for i in range(21, 24)),
     ]
     got = {r.doc_id: r for r in line_templates.drop_recurring_lines(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()}
     assert {i: r.clean_text for i, r in got.items()} == {
         1: texts[0][1], 2: "Own words of the second one here.", 3: "Own words of the third one here.", 4: "Joined to its own words of the fourth.",
-        5: texts[4][1], 6: "", 7: "Yes.\nYes.", 8: "Yes.", 9: "", None: texts[9][1],
+        5: texts[4][1], 6: "", 7: "Yes.\nYes.", 8: "Yes.", 9: "", None: texts[9][1], 21: "", 22: "", 23: "",
     }
     assert (got[2].n_words, got[2].n_dropped_words) == (62, 55)
     assert line_templates.drop_recurring_lines(no_docs).count() == 0
 
 
+def test_lines_that_differ_in_their_figures_stay(spark):
+    texts = [(1, "Profit rose to 5 million in 2019."), (2, "Profit rose to 900 million in 2023."), *((i, f"{i} {i + 1} 3.5 -{i} 7 {i}%") for i in range(10, 20))]
+    rows = line_templates.drop_recurring_lines(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.clean_text for r in rows} == dict(texts)
+
+
+def test_copies_of_one_document_can_stay_whole(spark):
+    """Made-up documents: a copy with one edit, and one put together from two."""
+    a, b = (". ".join(prose(i, 9) + f" w{chr(97 + j)}" for j, i in enumerate(range(k, k + 20))) + "." for k in (100, 200))
+    near, both = a.replace("wc.", "edited."), a[: len(a) // 2] + "\n" + b[: len(b) // 2]
+    docs = spark.createDataFrame([(1, a), (2, b), (3, near), (4, both), (5, a)], "doc_id bigint, text string")
+    whole = {r.doc_id: r.clean_text for r in line_templates.drop_recurring_lines(docs, keep_copies=50).collect()}
+    assert {i: whole[i] for i in (1, 2, 3, 5)} == {1: a, 2: b, 3: near, 5: a} and len(whole[4]) < len(both) / 5
+
+
+@pytest.mark.parametrize("line", ["यह एक साधारण वाक्य है।", "یہ ایک عام جملہ ہے۔", "هل هذه جملة عادية؟", "Սա սովորական նախադասություն է։", "这是一个普通的句子。", "นี่คือประโยคธรรมดา"])
+def test_prose_in_any_script_is_kept(spark, line):
+    text = "\n".join(f"{line[:-1]} {i}x {i}y {i}z{line[-1]}" for i in range(20))
+    row = line_rules.clean_lines(spark.createDataFrame([(1, text)], "doc_id int, text string")).first()
+    assert row.clean_text == text and row.kept is not None
+
+
 def test_recurring_lines_of_odd_rows(odd_docs, odd_texts):
     rows = line_templates.drop_recurring_lines(odd_docs).collect()
     assert len(rows) == len(odd_texts) and {r["row"] for r in rows} == {"r"}
