@@ -35,9 +35,11 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Takes out lines that earlier documents have, and what is left of copies:
-    less than a fifth of the document, and fewer words than a document needs."""
-    found = line_templates.drop_recurring_lines(docs)
+    """Takes out lines that earlier documents have, and documents of which less
+    than a fifth, and fewer words than a document needs, is left.  Copies of one
+    earlier document without a passage of their own stay whole: the next stage
+    compares them with it."""
+    found = line_templates.drop_recurring_lines(docs, keep_copies=LEAST_WORDS)
     left = F.col("n_words") - F.col("n_dropped_words")
     kept = found.filter((left > 0) & ((5 * left >= F.col("n_words")) | (left >= LEAST_WORDS)))
     return _with_text(kept, F.col("clean_text"), docs.columns)
