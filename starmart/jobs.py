@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import approx, history, models, pipeline, quality, reports, star
+from starmart.plans import approx, audience, flat, history, likeness, models, pipeline, quality, reports, star
 from starmart.sources import events as event_source
 from starmart.sources import songs as song_source
 from starmart.functions import timeparts
@@ -233,6 +233,23 @@ def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unmatched_plays(_events(spark, data_dir), _songs(spark, data_dir))
 
 
+def likely_songs_for_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog song most like each played title and artist that match none."""
+    return likeness.likely_songs(unmatched_plays(spark, data_dir), _songs(spark, data_dir))
+
+
+def royalty_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly payout shares of artists, by all plays and by listener."""
+    return reports.royalty_shares(_events(spark, data_dir), _songs(spark, data_dir))
+
+
+def flat_songplays(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Writes the fact with its listener, song, artist and time attributes as one
+    table and returns the stored rows."""
+    users = history.users_current(_events(spark, data_dir))
+    return flat.store_flat_songplays(warehouse or Warehouse(spark), fact_songplays(spark, data_dir), users, _songs(spark, data_dir))
+
+
 # --- data quality -------------------------------------------------------------------
 
 def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,6 +326,11 @@ def level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.level_changes(_events(spark, data_dir))
 
 
+def plays_since_level_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and listeners by the weeks since the listener's last level change."""
+    return history.plays_since_level_change(_events(spark, data_dir), _facts(spark, data_dir))
+
+
 def song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often one song follows another within a session."""
     return history.song_transitions(_events(spark, data_dir))
@@ -326,6 +348,12 @@ def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_daily_users(_events(spark, data_dir))
 
 
+def rolling_audience(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Listeners of the last 7 and 28 days for every day, from daily summaries
+    that are first brought up to date with the event log."""
+    return audience.rolling_audience(audience.store_daily_listeners(warehouse or Warehouse(spark), _events(spark, data_dir)))
+
+
 def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate session length and plays quantiles by level."""
     return approx.approx_session_length_quantiles(_events(spark, data_dir))

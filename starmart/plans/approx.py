@@ -8,6 +8,8 @@ a fixed-size summary per group and only summaries cross the shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,15 +68,29 @@ def approx_session_length_quantiles(events: DataFrame, accuracy: int = 10000) ->
 
 
 def heavy_hitter_songs(events: DataFrame, phi: float = 0.001) -> DataFrame:
-    """(song, artist) pairs holding at least a ``phi`` share of all plays.
-
-    Counts are exact: each task combines its rows per pair before the
-    shuffle (memory per task bounded by spilling aggregation), and the total
-    is counted first, so the threshold is a constant of the filter."""
-    plays = events.where((F.col("page") == PLAY) & F.col("song").isNotNull() & F.col("artist").isNotNull())
-    total = plays.count()
-    counts = plays.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays_est"))
-    return counts.where(F.col("plays_est") >= F.lit(phi * total))
+    """(song, artist) pairs holding at least a ``phi`` share of all plays, with
+    their exact plays.
+
+    A first pass keeps a sketch of frequent pairs of fixed size in each task.
+    With 10 / ``phi`` pairs tracked it is off by under ``phi`` / 4 of all plays,
+    so no pair sought is missing from its 2 / ``phi`` most frequent.  A second
+    pass counts only these.  ``phi`` must be at least 0.00001, as a sketch tracks
+    no more than a million pairs."""
+    spark = events.sparkSession
+    pair = F.concat(F.length("song").cast("string"), F.lit(":"), "song", "artist").alias("pair")
+    plays = events.where((F.col("page") == PLAY) & F.col("song").isNotNull() & F.col("artist").isNotNull()).select("song", "artist", pair)
+    tracked, most = F.lit(math.ceil(10 / phi)), F.lit(math.ceil(2 / phi))
+    # Merged in two steps, so that no task gets the sketches of all others at once.
+    part = F.pmod(F.spark_partition_id(), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    parts = plays.withColumn("part", part).groupBy("part").agg(
+        F.count(F.lit(1)).alias("plays"), F.call_function("approx_top_k_accumulate", F.col("pair"), tracked).alias("sketch")
+    )
+    # Grouped by a constant, since sketches can't be combined where there are none.
+    whole = parts.groupBy(F.lit("all")).agg(F.sum("plays").alias("plays"), F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"))
+    total, found = whole.select("plays", F.call_function("approx_top_k_estimate", F.col("sketch"), most)["item"]).first() or (0, [])
+    candidates = spark.createDataFrame([(x,) for x in found], "pair string")
+    counted = plays.join(F.broadcast(candidates), "pair", "left_semi").groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays_est"))
+    return counted.where(F.col("plays_est") >= F.lit(phi * total))
 
 
 def sample_rows(df: DataFrame, fraction: float, seed: int, key_cols: list[str]) -> DataFrame:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions import epoch_ms_to_timestamp, utc_date
+from starmart.functions import epoch_ms_to_timestamp, epoch_seconds, utc_date
+from starmart.operators.asof import as_of
 from starmart.operators.materialize import materialize
 from starmart.operators.scan import ordered_scan
 from starmart.plans.reports import PLAY, known_user
@@ -139,6 +140,32 @@ def level_changes(events: DataFrame) -> DataFrame:
     )
 
 
+WEEK_S = 7 * 24 * 60 * 60
+
+
+def plays_since_level_change(events: DataFrame, fact: DataFrame) -> DataFrame:
+    """Plays and listeners by the weeks since the listener's last upgrade,
+    downgrade or other level change, counted from 0.
+
+    Each play belongs to the level period that holds at its second.  ``change``
+    is 'none', without a week, in a user's first period and outside any."""
+    p = _with_neighbours(level_periods(events))
+    was, now = F.col("prev_level"), F.col("level")
+    change = (
+        F.when(was.isNull(), "none").when((was == "free") & (now == "paid"), "upgrade")
+        .when((was == "paid") & (now == "free"), "downgrade").otherwise("other")
+    )
+    since, until = epoch_seconds("from_ts"), epoch_seconds("to_ts")
+    # A period that ends in the second in which it begins holds no play.
+    periods = p.where(until.isNull() | (until > since)).select("user_id", epoch_ms_to_timestamp("from_ts").alias("valid_from"), change.alias("change"))
+    plays = as_of(fact.where(F.col("start_time").isNotNull()).select("user_id", "start_time"), periods, "user_id", "start_time", "valid_from")
+    weeks = F.floor(F.timestamp_diff("SECOND", "valid_from", "start_time") / WEEK_S).cast("int")
+    change = F.coalesce("change", F.lit("none"))
+    return plays.groupBy(change.alias("change"), F.when(change != "none", weeks).alias("week")).agg(
+        F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners")
+    )
+
+
 def song_transitions(events: DataFrame) -> DataFrame:
     """How often one (song, artist) follows another within a session."""
     plays = events.where(

@@ -369,25 +369,51 @@ def catalog_match_rate(events: DataFrame, songs: DataFrame) -> DataFrame:
     )
 
 
-def attributed_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """Plays, contested plays and listeners per song, each play credited once:
-    of the songs that share its title and artist, to that with the duration
-    nearest to what was played (ties and unknown lengths: the smallest id)."""
+def credited_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Each play with catalog candidates once, credited to one of them: of the
+    songs that share its title and artist, that with the duration nearest to
+    what was played (ties and unknown lengths: the smallest id, then the
+    smallest artist id)."""
     d = F.col("duration")
-    catalog = songs.where((d >= 1) & ~F.isnan(d.cast("double"))).select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), "song_id", "duration").distinct()
+    catalog = songs.where((d >= 1) & ~F.isnan(d.cast("double"))).select(
+        F.col("title").alias("song"), F.col("artist_name").alias("artist"), "song_id", "artist_id", "duration"
+    ).distinct()
     plays = events.where((F.col("page") == PLAY) & F.col("user_id").isNotNull() & F.col("session_id").isNotNull())
     play = ["second", "user_id", "session_id", "song", "artist", "length"]
     plays = plays.withColumn("second", epoch_seconds("ts")).select(*play).distinct()
     length = F.col("length").cast("double")
     apart = F.when(length.isNull() | F.isnan(length), 0.0).otherwise(F.abs(length - d.cast("double")))
     credited = plays.join(catalog, ["song", "artist"]).groupBy(*play).agg(
-        F.min(F.struct(apart.alias("apart"), "song_id"))["song_id"].alias("credited"), (F.min("song_id") != F.max("song_id")).alias("contested")
+        F.min(F.struct(apart.alias("apart"), "song_id", "artist_id")).alias("_c"), (F.min("song_id") != F.max("song_id")).alias("contested")
     )
-    return credited.groupBy(F.col("credited").alias("song_id")).agg(
+    return credited.select("second", "user_id", "_c.song_id", "_c.artist_id", "contested")
+
+
+def attributed_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Plays, contested plays and listeners per song, each play credited once."""
+    return credited_plays(events, songs).groupBy("song_id").agg(
         F.count(F.lit(1)).alias("plays"), F.count_if("contested").alias("contested"), F.count_distinct("user_id").alias("listeners")
     )
 
 
+def royalty_shares(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Each artist's share of a month's payout, in two ways: ``pool_share`` is
+    the artist's part of all plays, ``listener_share`` the average of its parts
+    of each listener's own plays.  Both add up to 1 in a month."""
+    plays = credited_plays(events, songs).where(known_user() & F.col("second").isNotNull())
+    month = F.to_date(F.trunc(utc_date(F.col("second") * 1000), "month")).alias("month")
+    by_listener = plays.groupBy(month, "user_id", "artist_id").agg(F.count(F.lit(1)).alias("n"))
+    listeners = by_listener.groupBy("month", "user_id").agg(F.sum("n").alias("own"))
+    months = listeners.groupBy("month").agg(F.sum("own").alias("all_plays"), F.count(F.lit(1)).alias("all_listeners"))
+    artists = by_listener.join(listeners, ["month", "user_id"]).groupBy("month", "artist_id").agg(
+        F.sum("n").alias("plays"), F.count(F.lit(1)).alias("listeners"), F.sum(F.col("n") / F.col("own")).alias("parts")
+    )
+    return artists.join(months, "month").select(
+        "month", "artist_id", "plays", "listeners",
+        (F.col("plays") / F.col("all_plays")).alias("pool_share"), (F.col("parts") / F.col("all_listeners")).alias("listener_share"),
+    )
+
+
 def play_cube(fact: DataFrame, users: DataFrame) -> DataFrame:
     """Plays and listeners by month, level and gender with every subtotal; an
     ``all_`` column says that a row sums over that attribute."""

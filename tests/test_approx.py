@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from starmart import jobs
+from starmart.functions import utc_date
+from starmart.plans import approx, audience
 from starmart.plans.reports import PLAY
+from starmart.sources.tables import Warehouse
 
 
 def test_listeners_per_song_within_bounds(spark, sf_mid):
@@ -36,7 +41,6 @@ def test_daily_users_within_three_percent(spark, sf_mid):
     ev = spark.read.parquet(f"{sf_mid}/app_events.parquet").where(
         F.col("ts").isNotNull() & F.col("user_id").isNotNull() & (F.col("user_id") != "")
     )
-    from starmart.functions import utc_date
     users = {r.day: r.n for r in ev.groupBy(utc_date("ts").alias("day")).agg(F.count_distinct("user_id").alias("n")).collect()}
     assert set(got) == set(users)
     for r in exact:
@@ -44,6 +48,46 @@ def test_daily_users_within_three_percent(spark, sf_mid):
         assert abs(got[r.day].users_est - users[r.day]) <= 0.03 * users[r.day]
 
 
+def test_rolling_audience_within_three_percent(spark, sf_mid):
+    ev = spark.read.parquet(f"{sf_mid}/app_events.parquet")
+    rows = ev.where((F.col("page") == PLAY) & (F.col("user_id") != "") & F.col("ts").isNotNull()).select(utc_date("ts").alias("day"), "user_id").distinct().collect()
+    listeners = defaultdict(set)
+    for r in rows:
+        listeners[r.day].add(r.user_id)
+    got = {r.day: r for r in jobs.rolling_audience(spark, sf_mid).collect()}
+    assert set(got) == set(listeners)
+    for day, r in got.items():
+        for estimate, span in ((r.listeners_7d, 7), (r.listeners_28d, 28)):
+            exact = len(set().union(*(listeners.get(day - dt.timedelta(n), ()) for n in range(span))))
+            assert abs(estimate - exact) <= max(1, 0.03 * exact)
+
+
+def test_daily_listeners_merge_late_and_repeated_events(spark):
+    day = 86_400_000
+    # 100,000 listeners on the first day: far more than a sketch holds one by one.
+    many = spark.range(100_000).select(F.lit(PLAY).alias("page"), F.col("id").cast("string").alias("user_id"), F.lit(0).cast("long").alias("ts"))
+    late = spark.createDataFrame([(PLAY, "x", 0), (PLAY, "5", 6 * day), (PLAY, "y", 7 * day), (PLAY, "", 9 * day), (PLAY, None, 9 * day), ("Home", "z", 9 * day), (PLAY, "z", None)], "page string, user_id string, ts long")
+    wh = Warehouse(spark)
+    for events in (many, late, late, many):
+        days = audience.store_daily_listeners(wh, events)
+    first, sixth, seventh = sorted(map(tuple, audience.rolling_audience(days).collect()))
+    assert days.selectExpr("max(length(listeners))").first()[0] < 70_000
+    assert abs(first[1] - 100_001) < 3_000 and first[1:] == (first[1], first[1])
+    assert sixth[1:] == first[1:] and seventh[1] == 2 and abs(seventh[2] - 100_002) < 3_000
+
+
+def test_heavy_hitters_among_more_pairs_than_are_tracked(spark):
+    # With a share of 0.01 a sketch tracks 1,000 pairs; here are 50,000.
+    rare = spark.range(50_000).selectExpr("concat('s', id) song", "'a' artist")
+    some = spark.range(100_000).selectExpr("concat('h', id % 50) song", "if(id % 50 < 25, 'a', 'b') artist")
+    edge = spark.range(1_500).selectExpr("'1:a' song", "'' artist").union(spark.range(1_490).selectExpr("'1:' song", "'a' artist"))
+    plays = rare.union(some).union(edge).withColumn("page", F.lit(PLAY)).repartition(6)
+    share = 1_500 / 152_990
+    got = {(r.song, r.artist): r.plays_est for r in approx.heavy_hitter_songs(plays, share).collect()}
+    assert got == {**{(f"h{i}", "a" if i < 25 else "b"): 2_000 for i in range(50)}, ("1:a", ""): 1_500}
+    assert approx.heavy_hitter_songs(plays.limit(0)).collect() == []
+
+
 def test_session_quantiles_rank_error(spark, sf_mid):
     sessions = jobs.session_summary(spark, sf_mid)
     ev = spark.read.parquet(f"{sf_mid}/app_events.parquet").where(F.col("session_id").isNotNull())

@@ -24,6 +24,7 @@ def test_fact_pushes_filters_and_prunes_columns(spark, sf_small):
 @pytest.mark.parametrize("name", [
     "fact_songplays", "dim_time", "load_staging_events", "load_staging_songs", "top_songs", "daily_top_songs",
     "session_summary", "song_transitions", "users_level_history", "event_null_profile", "churn_features",
+    "plays_since_level_change", "royalty_shares", "likely_songs_for_unmatched", "heavy_hitter_songs",
 ])
 def test_no_python_rows_or_single_task_windows(spark, sf_small, name):
     df = getattr(jobs, name)(spark, sf_small)
