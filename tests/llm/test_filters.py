@@ -215,6 +215,42 @@ def test_notices_and_licence_texts_in_one_document(spark, text, found):
     assert row.licences == found
 
 
+def test_licence_tags_and_short_names(spark):
+    # Made-up notices for the test.
+    texts = {
+        "// SPDX-License-Identifier: MIT\nint main() {}": ["MIT"],
+        "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR bsd-3-clause */": ["GPL-2.0", "BSD-3-Clause"],
+        "# spdx-license-identifier: Zlib and more text": ["Zlib"],
+        "# SPDX-License-Identifier: LGPL-2.1+.\n# SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
+        "SPDX-License-Identifier: NONE\nSPDX-License-Identifier:\nMIT": [],
+        "Licensed under the MIT License.\nSPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+        "This program is licensed under GPLv3.": ["GPL-3.0"],
+        "License: GNU GPL v2 or later": ["GPL-2.0"],
+        "Released under the LGPL-2.1.": ["LGPL-2.1"],
+        "Text available under the Creative Commons Attribution-ShareAlike 3.0 Unported License": ["CC-BY-SA-3.0"],
+        "Pictures are licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
+        "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        "Boost Software License - Version 1.0 - August 17th, 2003": ["BSL-1.0"],
+        "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\nwhich is available at https://www.eclipse.org/legal/epl-2.0/": ["EPL-2.0"],
+        "We compared GPLv3 with other licences.": [],
+    }
+    docs = spark.createDataFrame([(i, t, "mine", "r", "n") for i, t in enumerate(texts)], "doc_id int, text string, _row string, row string, Licences string")
+    found = licences.find_licences(docs)
+    assert found.columns == ["doc_id", "text", "_row", "row", "licence_sentences", "licences"]
+    rows = found.orderBy("doc_id").collect()
+    assert [r.licences for r in rows] == list(texts.values())
+    assert {(r["_row"], r["row"]) for r in rows} == {("mine", "r")}
+    assert rows[0].licence_sentences == ["spdx:MIT"]
+
+
+def test_licences_of_long_repeated_and_no_texts(spark, odd_docs, no_docs):
+    assert licences.find_licences(no_docs).collect() == []
+    assert {tuple(r.licences) for r in licences.find_licences(odd_docs).collect()} == {()}
+    long = "Some words of a long text. " * 50_000 + "\n" + MIT
+    rows = licences.find_licences(spark.createDataFrame([(1, long), (1, long)], "doc_id int, text string")).collect()
+    assert [r.licences for r in rows] == [["MIT"], ["MIT"]]
+
+
 def test_licence_sentences_are_in_the_form_that_texts_are_brought_to(spark):
     forms = [(form,) for forms in licences.SENTENCES.values() for form in forms]
     found = spark.createDataFrame(forms, "form string").select("form", licences.sentences(F.col("form")).alias("parts"), licences.plain(F.col("form")).alias("plain"))
