@@ -35,8 +35,10 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents shuffled into eight shards with equal numbers of rows."""
-    placed = sharding.shuffle_into_shards(read_table(spark, data_dir, "documents"), ["doc_id"], 8)
+    """All documents shuffled into eight shards with equal numbers of rows.
+    Texts tell documents with equal ids or none apart, so that a task that runs
+    again places them alike."""
+    placed = sharding.shuffle_into_shards(read_table(spark, data_dir, "documents"), ["doc_id", "text"], 8)
     text = F.coalesce("text", F.lit(""))
     return placed.select(
         "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"),

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import itertools
 import math
+import os
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from starmart.llm import hidden_markov, quality_score, sharding, shingle_join
+from starmart.llm import hidden_markov, jobs, quality_score, sharding, shingle_join
 from tests.llm.conftest import prose
 
 
@@ -24,6 +26,18 @@ def test_shards_are_exact_and_whole(spark, odd_docs, odd_texts, no_docs):
     assert sharding.shuffle_into_shards(no_docs, ["doc_id"], 8).count() == 0
 
 
+def test_documents_without_ids_are_placed_alike_again(spark, scratch):
+    docs = spark.range(400).selectExpr("if(id < 200, null, 7L) doc_id", "concat('text ', id) text")
+    placed = []
+    for files in (1, 5):
+        folder = os.path.join(scratch, f"unnamed-{files}")
+        docs.repartition(files).write.parquet(os.path.join(folder, "documents.parquet"))
+        placed.append(sorted((r.text_crc32, r.size, r.shard, r.slot) for r in jobs.shards(spark, folder).collect()))
+    assert placed[0] == placed[1]
+    assert sorted((r[2], r[3]) for r in placed[0]) == [(s, i) for s in range(8) for i in range(50)]
+    assert {(zlib.crc32(f"text {i}".encode()), len(f"text {i}") + 1) for i in range(400)} == {r[:2] for r in placed[0]}
+
+
 def test_draws_follow_the_hypergeometric_law(spark):
     drawn = spark.range(40_000).select(sharding.draw_marked(F.lit(6), F.lit(9), F.lit(5), 7, F.col("id")).alias("k"))
     seen = {r.k: r["count"] / 40_000 for r in drawn.groupBy("k").count().collect()}
