@@ -134,7 +134,8 @@ def song_id_conflicts(songs: DataFrame) -> DataFrame:
 
 
 def event_null_profile(events: DataFrame) -> DataFrame:
-    """NULL, empty-string and distinct-value counts for every column.
+    """NULL, empty-string and distinct-value counts for every column, 0 in an
+    empty log.
 
     The table is unpivoted to (column, value text) and counted per distinct
     value first, so repeated values are combined map-side."""
@@ -150,6 +151,11 @@ def event_null_profile(events: DataFrame) -> DataFrame:
         ).alias("cell")
     ).select("cell.*")
     per_value = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # A value that occurs 0 times keeps each column in the result.
+    columns = F.explode(F.array(*[F.lit(c) for c in events.columns]))
+    per_value = per_value.unionByName(
+        events.sparkSession.range(1).select(columns.alias("column_name"), F.lit(None).cast("string").alias("value"), F.lit(0).cast("bigint").alias("n"))
+    )
     strings = F.array(*[F.lit(c) for c in sorted(string_cols)])
     return per_value.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("rows"),

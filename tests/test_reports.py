@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmart import jobs
+from starmart.plans import quality
 from starmart.plans.sql import available, statement
 from tests.compare import assert_same_rows
 from tests.conftest import duck_over
@@ -22,3 +23,9 @@ def test_query_matches_statement(spark, request, folder, name):
     want_cols = con.sql(statement(name)).columns
     assert df.columns == want_cols
     assert_same_rows(df, con, statement(name))
+
+
+def test_null_profile_of_an_empty_log_lists_every_column(spark, sf_small):
+    events = jobs.read_table(spark, sf_small, "app_events").limit(0)
+    got = {tuple(r) for r in quality.event_null_profile(events).collect()}
+    assert got == {(c, 0, 0, 0, 0) for c in events.columns}
