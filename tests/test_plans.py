@@ -4,9 +4,10 @@ runs per row, and no window gathers all rows into one task."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart import jobs
-from starmart.plans import star
+from starmart.plans import models, star
 
 
 def _plan(df) -> str:
@@ -37,3 +38,24 @@ def test_no_python_rows_or_single_task_windows(spark, sf_small, name):
         if "Exchange SinglePartition" in line:
             above = "".join(x for x in lines[max(0, i - 2) : i])
             assert "Window" not in above or "_part" in above or "_pid" in above  # a row for each partition
+
+
+def _rows_shuffled(plan) -> int:
+    """Rows written by the shuffles of an executed plan."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _rows_shuffled(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _rows_shuffled(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(_rows_shuffled(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_recommendations_do_not_shuffle_every_candidate(spark):
+    users, songs, each = 1000, 500, 50
+    played = F.pmod(F.xxhash64("id"), F.lit(songs)).cast("string")
+    fact = spark.range(users * each).select((F.col("id") % users).cast("string").alias("user_id"), F.col("id").alias("start_time"), played.alias("song_id"))
+    recs = models.song_recommendations(fact)
+    assert len(recs.collect()) == users * 10
+    # Nearly every song is a candidate for every user.
+    assert _rows_shuffled(recs._jdf.queryExecution().executedPlan()) < 2 * users * songs
