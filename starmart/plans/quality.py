@@ -6,7 +6,7 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import format_second, utc_date
@@ -170,14 +170,19 @@ def event_null_profile(events: DataFrame) -> DataFrame:
 
 def duplicate_event_report(events: DataFrame) -> DataFrame:
     """Per page: rows, distinct full rows, and distinct (user, session, song,
-    artist, second) tuples — the rows that would collapse into one fact."""
-    second = F.floor(F.col("ts") / F.lit(1000)).cast("bigint")
-    full = F.struct(*[F.col(c) for c in events.columns])
-    fact_key = F.struct("user_id", "session_id", "song", "artist", second.alias("second"))
-    return events.groupBy("page").agg(
+    artist, second) tuples — the rows that would collapse into one fact.
+
+    Copies share that tuple, so rows are dealt by it once and sorted, which can
+    go to disk; no table of all different rows is held in memory."""
+    rows = events.withColumn("_second", F.floor(F.col("ts") / F.lit(1000)).cast("bigint"))
+    fact_key = ["page", "user_id", "session_id", "song", "artist", "_second"]
+    in_fact = Window.partitionBy(*fact_key).orderBy(*[c for c in events.columns if c not in fact_key])
+    # Equal rows share a rank, that of the first of them.
+    numbered = rows.select("page", F.row_number().over(in_fact).alias("_n"), F.rank().over(in_fact).alias("_rank"))
+    return numbered.groupBy("page").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(full).alias("distinct_rows"),
-        F.count_distinct(fact_key).alias("distinct_seconds"),
+        F.count_if(F.col("_n") == F.col("_rank")).alias("distinct_rows"),
+        F.count_if(F.col("_n") == 1).alias("distinct_seconds"),
     )
 
 

@@ -59,3 +59,9 @@ def test_recommendations_do_not_shuffle_every_candidate(spark):
     assert len(recs.collect()) == users * 10
     # Nearly every song is a candidate for every user.
     assert _rows_shuffled(recs._jdf.queryExecution().executedPlan()) < 2 * users * songs
+
+
+def test_duplicate_report_keeps_no_table_of_full_rows(spark, sf_small):
+    plan = _plan(jobs.duplicate_event_report(spark, sf_small))
+    assert "userAgent" in plan and "Expand" not in plan
+    assert not [x for x in plan.split("\n") if "Aggregate" in x and "userAgent" in x]
