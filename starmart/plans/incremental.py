@@ -85,7 +85,8 @@ def add_facts(wh: Warehouse, fresh: DataFrame) -> None:
 
 def _stage_events(wh: Warehouse, load_id: str, lines: DataFrame, jsonpaths: DataFrame, paths: DataFrame) -> None:
     parsed = event_source.parse_event_lines(lines.join(paths, "path", "left_semi"), jsonpaths, guard=False)
-    parsed = materialize(parsed, "incremental-lines")
+    # Raw text is kept only for rejected lines, which need it.
+    parsed = materialize(parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))), "incremental-lines")
     wh.replace_load(STAGING_EVENTS, event_source.good_event_rows(parsed), load_id)
     replace_partition(event_source.bad_event_lines(parsed), wh.name(REJECTS), load_id=load_id)
 

@@ -55,8 +55,13 @@ def stored_star_audit(tables: dict[str, DataFrame]) -> DataFrame:
 
     per_key = lambda table, column: tables[table].groupBy(column).agg(F.count(F.lit(1)).alias("n"))
     for table, columns in NEVER_NULL.items():
-        for column in columns:
-            report(table, column, "null", tables[table].where(F.col(column).isNull()).select(F.lit(1).alias("n")), F.lit(0))
+        # All columns of a table in one pass.
+        nulls = tables[table].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+        found.append(nulls.select(F.inline(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.lit("null").alias("rule"),
+                     F.lit(0).cast("bigint").alias("bad_values"), F.col(c).alias("bad_rows"))
+            for c in columns
+        ]))))
         key = next(s.primary_key for s in STAR_TABLES if s.name == table)
         report(table, key, "repeated", per_key(table, key).where(F.col(key).isNotNull() & (F.col("n") > 1)), F.count(F.lit(1)))
     for column, table in REFERENCES.items():

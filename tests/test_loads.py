@@ -7,8 +7,10 @@ import os
 
 import pytest
 
+from starmart.operators.keys import assign_row_ids
 from starmart.sources import events, songs
 from starmart.sources.files import read_log_lines, read_song_files
+from starmart.sources.jsonrecords import spread
 from starmart.spec import STAGING_EVENTS, STAGING_SONGS
 from tests.brute_json import BAD, convert, loads, objects_in
 from tests.compare import _norm
@@ -160,3 +162,18 @@ def test_log_lines_from_folder(spark, scratch):
         f.write('{"ts": 1}\n\n{"ts": 2}\n')
     got = sorted((r.line_no, r.line) for r in read_log_lines(spark, os.path.dirname(os.path.dirname(root))).collect())
     assert got == [(1, '{"ts": 1}'), (2, ""), (3, '{"ts": 2}')]
+
+
+def test_rows_to_parse_are_dealt_evenly(spark):
+    # Eight partitions, of which one holds every row.
+    uneven = spark.range(0, 9600, 1, 8).where("id < 1200")
+    dealt = spread(uneven)
+    sizes = dealt.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(sizes) == 1200 and max(sizes) <= 150
+    assert sorted(r.id for r in dealt.collect()) == list(range(1200))
+
+
+def test_repeated_rows_are_numbered_once(spark):
+    rows = [("b", 1), (None, 2), ("a", None), ("b", 1), (None, 2), ("a", None), ("a", 3)]
+    found = assign_row_ids(spark.createDataFrame(rows, "k string, v int"), "id", ["k", "v"], start=5, distinct=True)
+    assert sorted((r.id, r.k, r.v) for r in found.collect()) == [(5, None, 2), (6, "a", None), (7, "a", 3), (8, "b", 1)]
